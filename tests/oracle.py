@@ -70,3 +70,13 @@ def assert_same_rows(spark_df, con, sql, rel=1e-9):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b, rel) for a, b in zip(g, w)), f"row differs:\n spark  {g}\n duckdb {w}"
+
+
+def assert_same_rows_frames(got_df, want_df, rel=1e-9):
+    """Compare two Spark DataFrames as multisets of rows (floats within tolerance)."""
+    columns = want_df.columns
+    got = sorted(rows_of_spark(got_df, columns), key=_sort_key)
+    want = sorted(rows_of_spark(want_df, columns), key=_sort_key)
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
+    for g, w in zip(got, want):
+        assert all(_close(a, b, rel) for a, b in zip(g, w)), f"row differs:\n got  {g}\n want {w}"
