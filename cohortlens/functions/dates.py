@@ -9,9 +9,7 @@ Accepted date texts, after trimming white space of every kind:
 Impossible dates (``2025-02-30``) and every other text give null.  The text
 is rewritten to a canonical ``yyyy-MM-dd[ HH:mm:ss]`` form, kept only when it
 matches that form exactly, and cast to ``timestamp_ntz``: a wall-clock value
-that does not depend on the session time zone.  The steps form one linear
-chain with no repeated sub-expression, so the expression stays small even
-where the optimizer copies it into pushed-down filters.
+that does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -34,11 +32,15 @@ CANONICAL = (
 
 
 def canonical_date_text(col: Column | str) -> Column:
-    """The canonical ``yyyy-MM-dd[ HH:mm:ss]`` text of a date, or ``''``."""
+    """The canonical ``yyyy-MM-dd[ HH:mm:ss]`` text of a date, or null.
+
+    Only texts containing ``/`` go through the month-first rewrite, so the
+    common ISO case costs one trim and one pattern check.
+    """
     t = trim_whitespace(col)
     padded = F.regexp_replace(F.regexp_replace(t, _ONE_DIGIT_MONTH, "0$1/"), _ONE_DIGIT_DAY, "$1/0$2/")
-    iso = F.regexp_replace(padded, _US_DATE, "$3-$1-$2")
-    return F.regexp_extract(iso, CANONICAL, 0)
+    iso = F.when(F.instr(t, "/") > 0, F.regexp_replace(padded, _US_DATE, "$3-$1-$2")).otherwise(t)
+    return F.when(iso.rlike(CANONICAL), iso)
 
 
 def parse_date(col: Column | str) -> Column:

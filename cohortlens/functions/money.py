@@ -24,7 +24,7 @@ MONEY_TYPE = "decimal(18,4)"
 
 # Characters removed inside a money text: comma, space, hyphen, en dash,
 # em dash, minus sign.
-_REMOVED = "[, \\-\u2013\u2014\u2212]"
+REMOVED_CHARS = ", -\u2013\u2014\u2212"
 
 # What is left must be a plain decimal number.
 PLAIN_NUMBER = r"^\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?$"
@@ -32,23 +32,23 @@ PLAIN_NUMBER = r"^\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?$"
 
 def strip_money_text(col: Column | str) -> Column:
     """The text left after trimming and removing separators and dashes."""
-    return F.regexp_replace(trim_whitespace(col), _REMOVED, "")
+    return F.translate(trim_whitespace(col), REMOVED_CHARS, "")
 
 
 def parse_money(col: Column | str) -> Column:
     """Parse a money text column into ``decimal(18,4)``; null when unreadable.
 
-    Written as one linear chain (strip -> empty-to-zero -> keep only a plain
-    number -> cast) with no repeated sub-expression, so the expression stays
-    small even where the optimizer copies it into pushed-down filters.
+    Trimming and removal use character sets (no regex); one regular
+    expression checks that the rest is a plain number before the cast.
     """
     rest = strip_money_text(col)
-    zero_if_empty = F.regexp_replace(rest, r"^\.?$", "0")
-    number = F.regexp_extract(zero_if_empty, PLAIN_NUMBER, 0)
-    return number.try_cast(MONEY_TYPE)
+    return (
+        F.when(rest.isin("", "."), F.lit(0).cast(MONEY_TYPE))
+        .when(rest.rlike(PLAIN_NUMBER), rest.try_cast(MONEY_TYPE))
+    )
 
 
 def has_leading_dash(col: Column | str) -> Column:
     """True when the trimmed text starts with a dash and contains a digit."""
     t = trim_whitespace(col)
-    return t.rlike("^[\\-\u2013\u2014\u2212]") & t.rlike("[0-9]")
+    return t.rlike("^[\\-\u2013\u2014\u2212].*[0-9]")

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import cleaning, curves, insights, summaries
+from cohortlens.operators.sharing import shared
 from cohortlens.sources.tables import read_installments
 
 
@@ -40,13 +41,13 @@ class LedgerFrames:
 
     @cached_property
     def counted(self) -> DataFrame:
-        """Distinct parsed rows with their copy counts."""
-        return cleaning.dedupe_ledger(self.parsed)
+        """Distinct parsed rows with their copy counts (one shared shuffle)."""
+        return shared(cleaning.dedupe_ledger(self.parsed))
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Distinct parsed rows with exclusion reason, or cohort and age."""
-        return cleaning.load_and_clean(self.parsed, self.max_mob)
+        return cleaning.label_ledger(self.counted, self.max_mob).drop("copies")
 
     @cached_property
     def cleaned(self) -> DataFrame:

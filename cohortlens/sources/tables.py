@@ -6,6 +6,7 @@ Each reader selects only the columns a job needs, so Spark prunes the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The ledger's nine columns in their canonical order.
 LEDGER_COLUMNS = [
@@ -41,11 +42,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file is split by row group, so a small extract written as one
+    row group is read by a single task, and every per-row parse would run on
+    one core.  Such inputs are hash-partitioned on all their columns (a
+    deterministic layout that survives task retries) across the default
+    parallelism.  Large inputs already have many splits and pass unchanged.
+
+    The always-true condition on ``spark_partition_id()`` is nondeterministic,
+    so the optimizer pushes no later filter below it: validation predicates
+    (which carry the parsing expressions) run after the spread, in parallel,
+    instead of inside the single scan task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    spread = df.repartition(target, *[F.col(c) for c in df.columns])
+    return spread.where(F.spark_partition_id() >= 0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, spread: bool = True) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, optionally projecting columns."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread_input(df) if spread else df
 
 
 def read_installments(spark: SparkSession, data_dir: str) -> DataFrame:
