@@ -21,10 +21,12 @@ identical rows under the same id, so restarts never double count.
 from __future__ import annotations
 
 import json
+import sys
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,6 +41,19 @@ FIRST_DELIVERY_SCHEMA = (
 )
 _OUT_COLUMNS = [c.split()[0] for c in FIRST_DELIVERY_SCHEMA.split(", ")]
 
+# The state functions below run in Python workers; shipping this module by
+# value means executors need only pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def stream_path(path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as a
+    glob that matches only that file (file streams watch folders or patterns)."""
+    head, _, name = path.rstrip("/").rpartition("/")
+    if not name.endswith(".parquet") or not name:
+        return path
+    return f"{head}/[{name[0]}]{name[1:]}"
+
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder (or file) read as a stream with the schema found there."""
@@ -46,7 +61,7 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 def _first_of_content(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
