@@ -347,3 +347,47 @@ SELECT COALESCE(b.cohort, a.cohort) AS cohort, COALESCE(b.months_on_book, a.mont
        NOT (b.period_collections IS NOT DISTINCT FROM a.period_collections
             AND b.cumulative_moic IS NOT DISTINCT FROM a.cumulative_moic) AS changed
 FROM before b FULL JOIN after a ON b.cohort = a.cohort AND b.months_on_book = a.months_on_book"""
+
+INCREMENTAL_LEDGER_REFRESH_SQL = "WITH " + ledger_ctes(_UNION_SOURCE) + "\nSELECT * FROM labelled"
+
+ASSET_REGISTER_UPSERT_SQL = (
+    "WITH " + ledger_ctes(_UNION_SOURCE) + """,
+ledger_assets AS (
+  SELECT DISTINCT a.asset_id FROM (SELECT * FROM (""" + "WITH " + ledger_ctes("installments") + """
+                                   SELECT asset_id FROM register)) a)
+SELECT r.asset_id, r.cohort, r.total_advance,
+       CASE WHEN l.asset_id IS NOT NULL THEN 'ledger' ELSE 'feed' END AS source
+FROM register r LEFT JOIN ledger_assets l ON r.asset_id = l.asset_id"""
+)
+
+_FIRST_DELIVERIES = f"""
+WITH {_FEED_PARSED},
+firsts AS (SELECT arg_min(delivery_id, delivery_id) AS delivery_id FROM fparsed GROUP BY {LEDGER}),
+rows AS (
+  SELECT l.delivery_id, l.received_at, l.file_name, l.exclusion_reason,
+         CASE WHEN l.exclusion_reason IS NULL THEN COALESCE(l.payment_amount, 0) ELSE l.payment_amount END
+           AS payment_amount,
+         CASE WHEN l.exclusion_reason IS NULL
+              THEN CAST((year(l.payment_date) - year(l.origination_date)) * 12
+                        + month(l.payment_date) - month(l.origination_date) AS INTEGER) END AS months_on_book,
+         CASE WHEN l.exclusion_reason IS NULL THEN strftime(l.origination_date, '%Y-%m') END AS cohort
+  FROM flabel l JOIN firsts f ON l.delivery_id = f.delivery_id)"""
+
+STREAMING_CLEAN_AND_QUARANTINE_SQL = _FIRST_DELIVERIES + """
+SELECT delivery_id, received_at, exclusion_reason, months_on_book, cohort FROM rows"""
+
+STREAMING_MOIC_COLLECTIONS_SQL = _FIRST_DELIVERIES + """
+SELECT cohort, months_on_book, CAST(sum(payment_amount) AS DOUBLE) AS period_collections, count(*) AS payments
+FROM rows WHERE exclusion_reason IS NULL AND payment_amount > 0 GROUP BY cohort, months_on_book"""
+
+STREAMING_EXCLUSION_COUNTS_SQL = _FIRST_DELIVERIES + """
+SELECT file_name, exclusion_reason, count(*) AS row_count
+FROM rows WHERE exclusion_reason IS NOT NULL GROUP BY file_name, exclusion_reason"""
+
+STREAMING_LATEST_STATUS_SQL = LATEST_ASSET_STATUS_SQL
+
+APPROX_BRANCH_HEAVY_HITTERS_SQL = _with("""
+SELECT branch_id, CAST(rows AS DOUBLE) AS approx_rows FROM (
+  SELECT branch_id, count(*) AS rows, sum(count(*)) OVER () AS n
+  FROM cleaned WHERE payment_amount > 0 AND branch_id IS NOT NULL GROUP BY branch_id)
+WHERE rows >= 0.05 * n""")

@@ -296,3 +296,22 @@ COHORT_CURVE_SLICE_SQL = _with("""
 SELECT cohort, months_on_book, cumulative_moic, net_moic, payment_moic,
        CAST(row_number() OVER (PARTITION BY cohort ORDER BY months_on_book) AS INTEGER) AS step
 FROM moic WHERE cohort IN ('2024-01', '2024-07', '2025-01')""")
+
+LEDGER_PREVIEW_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY asset_id NULLS LAST, payment_date NULLS LAST, origination_date NULLS LAST,
+                                        payment_amount NULLS LAST, total_advance NULLS LAST,
+                                        receipt_no NULLS LAST) AS INTEGER) AS position,
+       asset_id, origination_date, total_advance, payment_date, payment_amount, receipt_no, months_on_book, cohort
+FROM cleaned
+ORDER BY position
+LIMIT 10""")
+
+VINTAGE_REPORT_SQL = _with("""
+SELECT 'cleaned_installments' AS table_name, count(*) AS row_count FROM cleaned
+UNION ALL SELECT 'excluded_rows', count(*) FROM excluded
+UNION ALL SELECT 'moic_table', count(*) FROM moic
+UNION ALL SELECT 'cohort_summary', count(*) FROM summary
+UNION ALL SELECT 'executive_insights', count(*) FROM insights
+UNION ALL SELECT 'cumulative_moic_matrix', count(DISTINCT cohort) FROM moic
+UNION ALL SELECT 'payment_moic_matrix', count(DISTINCT cohort) FROM moic
+UNION ALL SELECT 'portfolio_summary', 6""")
