@@ -47,9 +47,11 @@ def spread_input(df: DataFrame) -> DataFrame:
 
     A Parquet file is split by row group, so a small extract written as one
     row group is read by a single task, and every per-row parse would run on
-    one core.  Such inputs are hash-partitioned on all their columns (a
-    deterministic layout that survives task retries) across the default
-    parallelism.  Large inputs already have many splits and pass unchanged.
+    one core.  Such inputs are spread round-robin across the default
+    parallelism; the partitioning names no column, so the optimizer still
+    prunes unused columns at the scan, and Spark sorts rows before a
+    round-robin exchange so a retried task sees the same rows.  Large inputs
+    already have many splits and pass unchanged.
 
     The always-true condition on ``spark_partition_id()`` is nondeterministic,
     so the optimizer pushes no later filter below it: validation predicates
@@ -59,7 +61,7 @@ def spread_input(df: DataFrame) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    spread = df.repartition(target, *[F.col(c) for c in df.columns])
+    spread = df.repartition(target)
     return spread.where(F.spark_partition_id() >= 0)
 
 
