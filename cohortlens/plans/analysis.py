@@ -21,6 +21,7 @@ from cohortlens.operators import (
     quality,
     servicing,
 )
+from cohortlens.functions import clean_asset_id
 from cohortlens.plans.ledger import LedgerFrames
 from cohortlens.sources.tables import (
     LEDGER_COLUMNS,
@@ -67,8 +68,8 @@ def collections_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan ids in both systems, only in the ledger, only in servicing."""
-    frames = LedgerFrames.from_dir(spark, data_dir)
-    ledger_ids = frames.parsed.select("asset_id").where(F.col("asset_id").isNotNull())
+    raw_ids = read_installments(spark, data_dir, ["asset_id"])
+    ledger_ids = raw_ids.select(clean_asset_id("asset_id").alias("asset_id")).where(F.col("asset_id").isNotNull())
     return servicing.ledger_status_reconciliation(ledger_ids, read_asset_status(spark, data_dir))
 
 
@@ -140,12 +141,12 @@ def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def money_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money texts that cannot be read, per column, with counts."""
-    return cleaning.money_parse_failures(read_installments(spark, data_dir))
+    return cleaning.money_parse_failures(read_installments(spark, data_dir, cleaning.MONEY_COLUMNS))
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date texts that cannot be read, per column, with counts."""
-    return cleaning.date_parse_failures(read_installments(spark, data_dir))
+    return cleaning.date_parse_failures(read_installments(spark, data_dir, cleaning.DATE_COLUMNS))
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,9 @@ def unpaid_slot_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections written with a minus sign, per cohort."""
-    return quality.signed_payment_rows(read_installments(spark, data_dir))
+    return quality.signed_payment_rows(
+        read_installments(spark, data_dir, ["origination_date", "payment_amount"])
+    )
 
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

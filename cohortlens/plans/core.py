@@ -17,12 +17,12 @@ from cohortlens.sources.tables import read_installments
 
 def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct money text of the ledger with its parsed amount."""
-    return cleaning.money_texts(read_installments(spark, data_dir))
+    return cleaning.money_texts(read_installments(spark, data_dir, cleaning.MONEY_COLUMNS))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date text of the ledger with its parsed timestamp."""
-    return cleaning.date_texts(read_installments(spark, data_dir))
+    return cleaning.date_texts(read_installments(spark, data_dir, cleaning.DATE_COLUMNS))
 
 
 def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def months_on_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months on book and cohort for every distinct parsed date pair."""
-    return cleaning.date_pairs(read_installments(spark, data_dir))
+    return cleaning.date_pairs(read_installments(spark, data_dir, cleaning.DATE_COLUMNS))
 
 
 def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:

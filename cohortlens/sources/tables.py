@@ -47,11 +47,11 @@ def spread_input(df: DataFrame) -> DataFrame:
 
     A Parquet file is split by row group, so a small extract written as one
     row group is read by a single task, and every per-row parse would run on
-    one core.  Such inputs are spread round-robin across the default
-    parallelism; the partitioning names no column, so the optimizer still
-    prunes unused columns at the scan, and Spark sorts rows before a
-    round-robin exchange so a retried task sees the same rows.  Large inputs
-    already have many splits and pass unchanged.
+    one core.  Such inputs are hash-partitioned on all their columns across
+    the default parallelism: no sort is needed, a retried task sees the same
+    rows, and repeated rows land together.  Readers therefore select only the
+    columns a job needs before spreading.  Large inputs already have many
+    splits and pass unchanged.
 
     The always-true condition on ``spark_partition_id()`` is nondeterministic,
     so the optimizer pushes no later filter below it: validation predicates
@@ -61,7 +61,7 @@ def spread_input(df: DataFrame) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    spread = df.repartition(target)
+    spread = df.repartition(target, *[F.col(c) for c in df.columns])
     return spread.where(F.spark_partition_id() >= 0)
 
 
@@ -73,9 +73,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spread_input(df) if spread else df
 
 
-def read_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw installment ledger: nine text columns (``branch_id`` is a number)."""
-    return read_table(spark, data_dir, "installments", LEDGER_COLUMNS)
+def read_installments(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The raw installment ledger: nine text columns (``branch_id`` is a number).
+
+    ``columns`` narrows the read for jobs that use only some of them.
+    """
+    return read_table(spark, data_dir, "installments", columns or LEDGER_COLUMNS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
