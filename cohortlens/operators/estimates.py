@@ -56,6 +56,9 @@ def sampled_cohort_moic(asset_moic: DataFrame, rate: float = 0.1, big_share: flo
     cohort-sized aggregate joined back by cohort.
     """
     totals = asset_moic.groupBy("cohort").agg(F.sum("total_advance").alias("cohort_advance"))
+    # One row per origination month: bounded by the portfolio's age, never by
+    # its size, so broadcasting it is safe; joining by shuffle instead would
+    # send every asset of a large cohort to one task.
     rows = asset_moic.join(F.broadcast(totals), "cohort")
     big = F.col("total_advance") > F.col("cohort_advance") * big_share
     keep = big | (uniform(seed, "asset_id") < rate)

@@ -391,3 +391,29 @@ SELECT branch_id, CAST(rows AS DOUBLE) AS approx_rows FROM (
   SELECT branch_id, count(*) AS rows, sum(count(*)) OVER () AS n
   FROM cleaned WHERE payment_amount > 0 AND branch_id IS NOT NULL GROUP BY branch_id)
 WHERE rows >= 0.05 * n""")
+
+# Brute force: every cleaned row joins every month end on or after its payment
+# month, and the register, capital and curves are rebuilt per month end.
+MONTH_END_SNAPSHOT_HISTORY_SQL = _with_tail("""
+, months AS (SELECT CAST(i AS INTEGER) AS snap FROM range(2023 * 12 + 6, 2026 * 12 + 6) t(i)),
+cm AS (SELECT m.snap, c.* FROM cleaned c JOIN months m
+       ON year(c.payment_date) * 12 + month(c.payment_date) - 1 <= m.snap),
+reg_m AS (SELECT snap, asset_id, cohort, total_advance FROM (
+            SELECT *, row_number() OVER (PARTITION BY snap, asset_id
+                                         ORDER BY origination_date, payment_date, total_advance,
+                                                  total_emi NULLS FIRST, branch_id NULLS FIRST) AS rn
+            FROM cm WHERE asset_id IS NOT NULL) WHERE rn = 1),
+cap_m AS (SELECT snap, cohort, CAST(sum(total_advance) AS DOUBLE) AS adv FROM reg_m GROUP BY ALL),
+cells_m AS (SELECT snap, cohort, months_on_book, CAST(sum(payment_amount) AS DOUBLE) AS pc
+            FROM cm WHERE payment_amount > 0 GROUP BY ALL),
+spine_m AS (SELECT snap, cohort, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS months_on_book
+            FROM (SELECT snap, cohort, min(months_on_book) AS lo, max(months_on_book) AS hi
+                  FROM cells_m GROUP BY ALL)),
+dense_m AS (SELECT s.snap, s.cohort, s.months_on_book, COALESCE(c.pc, 0.0) AS pc
+            FROM spine_m s LEFT JOIN cells_m c
+              ON s.snap = c.snap AND s.cohort = c.cohort AND s.months_on_book = c.months_on_book)
+SELECT printf('%04d-%02d', d.snap // 12, d.snap % 12 + 1) AS as_of_month, d.cohort, d.months_on_book,
+       d.pc AS period_collections, k.adv AS cohort_total_advance,
+       sum(d.pc) OVER (PARTITION BY d.snap, d.cohort ORDER BY d.months_on_book
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / k.adv AS cumulative_moic
+FROM dense_m d LEFT JOIN cap_m k ON d.snap = k.snap AND d.cohort = k.cohort""")

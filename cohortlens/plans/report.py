@@ -42,6 +42,15 @@ REPORT_TABLES = [
     ("portfolio_summary", False),
 ]
 
+# Row order inside each cohort-sized file: chronological, or by rank.
+REPORT_ORDER = {
+    "moic_table": ["cohort", "months_on_book"],
+    "cohort_summary": ["cohort"],
+    "executive_insights": ["insight_rank"],
+    "cumulative_moic_matrix": ["cohort"],
+    "payment_moic_matrix": ["cohort"],
+}
+
 
 def check_required_columns(raw: DataFrame) -> None:
     missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
@@ -68,7 +77,7 @@ def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFram
         "excluded_rows": frames.excluded,
         "moic_table": moic,
         "cohort_summary": summaries.cohort_summary(moic, frames.capital),
-        "executive_insights": insights.executive_insights(cohort_frame).orderBy("insight_rank"),
+        "executive_insights": insights.executive_insights(cohort_frame),
         "cumulative_moic_matrix": summaries.moic_matrix(moic, "cumulative_moic"),
         "payment_moic_matrix": summaries.moic_matrix(moic, "payment_moic"),
         "portfolio_summary": insights.portfolio_summary(cohort_frame),
@@ -78,7 +87,8 @@ def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFram
     counts = []
     for name, ledger_sized in REPORT_TABLES:
         df = tables[name]
-        report_store.write_csv_table(df, f"{run_dir}/{name}", single_file=not ledger_sized)
+        report_store.write_csv_table(df, f"{run_dir}/{name}", single_file=not ledger_sized,
+                                     order=REPORT_ORDER.get(name))
         if name == "cleaned_installments":
             n = staged.where(reason.isNull()).count()
         elif name == "excluded_rows":

@@ -52,9 +52,17 @@ def current_run(spark: SparkSession, report_dir: str) -> str | None:
     return runs[-1] if runs else None
 
 
-def write_csv_table(df: DataFrame, path: str, single_file: bool) -> None:
-    """Write one table as headed CSV; cohort-sized tables go to one file."""
-    out = df.coalesce(1) if single_file else df
+def write_csv_table(df: DataFrame, path: str, single_file: bool, order: list[str] | None = None) -> None:
+    """Write one table as headed CSV.
+
+    Cohort-sized tables go to one file, sorted by ``order`` inside it;
+    ledger-sized tables keep their partitions and no order.
+    """
+    out = df
+    if single_file:
+        out = df.coalesce(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
     (out.write.mode("errorifexists").option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ssXXX")

@@ -44,6 +44,7 @@ PAIRS = {
     "feed_redelivery_dedupe": analysis_sql.FEED_REDELIVERY_DEDUPE_SQL,
     "feed_file_audit": analysis_sql.FEED_FILE_AUDIT_SQL,
     "moic_restatement": analysis_sql.MOIC_RESTATEMENT_SQL,
+    "month_end_snapshot_history": analysis_sql.MONTH_END_SNAPSHOT_HISTORY_SQL,
 }
 
 
