@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans.report import vintage_report
 from cohortlens.session import new_work_dir
 from cohortlens.sources.ledger_store import LedgerStore, register_view
 from cohortlens.sources.tables import read_feed, read_installments
@@ -32,5 +31,3 @@ def asset_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored asset register after upserting every delivery, with its source."""
     return register_view(refreshed_store(spark, data_dir).register())
 
-
-__all__ = ["asset_register_upsert", "incremental_ledger_refresh", "refreshed_store", "vintage_report"]
