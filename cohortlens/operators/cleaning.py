@@ -77,6 +77,12 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
     a number; receipt and remarks stay as they are.  Extra columns follow the
     nine ledger columns unchanged.
     """
+    present = set(raw.columns)
+
+    def column(name: str, type_name: str = "string"):
+        # Optional columns (receipt, branch, remarks) may be absent from an export.
+        return F.col(name) if name in present else F.lit(None).cast(type_name)
+
     typed = {
         "asset_id": clean_asset_id(F.col("asset_id").cast("string")),
         "origination_date": parse_date("origination_date"),
@@ -84,9 +90,9 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
         "total_emi": parse_money("total_emi"),
         "payment_date": parse_date("payment_date"),
         "payment_amount": parse_money("payment_amount"),
-        "receipt_no": F.col("receipt_no"),
-        "branch_id": F.col("branch_id").try_cast("bigint"),
-        "remarks": F.col("remarks"),
+        "receipt_no": column("receipt_no").cast("string"),
+        "branch_id": column("branch_id").try_cast("bigint"),
+        "remarks": column("remarks").cast("string"),
     }
     extras = extra_columns(raw)
     return raw.select(*[typed[c].alias(c) for c in LEDGER_COLUMNS], *extras)
