@@ -100,16 +100,27 @@ def dense_collections(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     ``is_gap`` marks the filled ages.  The spine is generated per cohort from
     its own bounds, so trailing unpaid slots never extend a curve.
+
+    One grouping of the cells gives each series its bounds and its paid ages
+    together, so the cells are read once (a separate bounds aggregate joined
+    back to the cells would read them twice, and with them everything the
+    cells are computed from).  A series holds at most one entry per month on
+    book, and ages are bounded by the cleaning rules, so the gathered map is
+    small.  Grouping keeps null keys as a group of their own.
     """
     group = [*keys, "cohort"]
-    bounds = cells.groupBy(*group).agg(F.min(MOB).alias("lo"), F.max(MOB).alias("hi"))
-    spine = bounds.select(*group, F.explode(F.sequence("lo", "hi")).alias(MOB))
-    dense = null_safe_join(spine, cells, [*group, MOB], "left")
-    return dense.select(
+    series = cells.groupBy(*group).agg(
+        F.min(MOB).alias("lo"),
+        F.max(MOB).alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct(MOB, "period_collections"))).alias("paid"),
+    )
+    spine = series.select(*group, "paid", F.explode(F.sequence("lo", "hi")).alias(MOB))
+    amount = F.element_at("paid", F.col(MOB))
+    return spine.select(
         *group,
         MOB,
-        F.coalesce("period_collections", F.lit(0.0)).alias("period_collections"),
-        F.col("period_collections").isNull().alias("is_gap"),
+        F.coalesce(amount, F.lit(0.0)).alias("period_collections"),
+        amount.isNull().alias("is_gap"),
     )
 
 
