@@ -80,3 +80,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "total_advance" in schema and "payment_amount" in schema
     assert "remarks" not in schema and "receipt_no" not in schema
+
+
+def test_curves_read_the_ledger_in_two_branches(spark, data_root):
+    # Each branch of a curve job re-reads the deduplication shuffle: one for the
+    # period collections (gap filling included) and one for the asset register.
+    plan = _plan(core.moic_table(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("FileScan parquet") <= 2
