@@ -63,7 +63,11 @@ class LedgerFrames:
 
     @cached_property
     def capital(self) -> DataFrame:
-        return curves.cohort_capital(self.register)
+        # Fenced like the deduplicated rows: a job that uses the capital or
+        # the curves several ways (filters, outer joins turned inner) would
+        # otherwise push different predicates into each copy, and each copy
+        # would read the ledger shuffle again.  Both frames are cohort-sized.
+        return shared(curves.cohort_capital(self.register))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -72,7 +76,7 @@ class LedgerFrames:
     @cached_property
     def moic(self) -> DataFrame:
         dense = curves.dense_collections(self.cells)
-        return curves.curve_metrics(dense, self.capital).select(*curves.MOIC_COLUMNS)
+        return shared(curves.curve_metrics(dense, self.capital).select(*curves.MOIC_COLUMNS))
 
     @cached_property
     def summary(self) -> DataFrame:

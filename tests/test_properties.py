@@ -87,3 +87,20 @@ def test_curves_read_the_ledger_in_two_branches(spark, data_root):
     # period collections (gap filling included) and one for the asset register.
     plan = _plan(core.moic_table(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("FileScan parquet") <= 2
+
+
+def _ledger_readers(df) -> int:
+    """Scans plus reused copies of the ledger-wide exchange in the final adaptive plan."""
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    reused = sum(1 for line in final.splitlines()
+                 if "ReusedExchange" in line and "origination_date" in line and "payment_amount" in line)
+    return final.count("FileScan parquet") + reused
+
+
+def test_jobs_using_the_curves_twice_still_read_the_ledger_twice(spark, data_root):
+    # The projection filters one copy of the curves and joins the other; without
+    # the fence on the curves those copies would differ below the shuffle.
+    data = os.path.join(data_root, "sf0.001")
+    assert _ledger_readers(analysis.chain_ladder_projection(spark, data)) == 2
+    assert _ledger_readers(analysis.projected_breakeven(spark, data)) == 2
