@@ -40,8 +40,12 @@ def asset_moic(register: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def asset_threshold_crossings(register: DataFrame, cleaned: DataFrame,
-                              breakeven: float = 1.0, target: float = 1.3) -> DataFrame:
-    """First age at which an asset's own running collections reach its advance (and 1.3x)."""
+                              breakeven: str = "1.0", target: str = "1.3") -> DataFrame:
+    """First age at which an asset's own running collections reach its advance (and 1.3x).
+
+    The factors are decimal text, so a sum of exactly 1.3 times the advance counts.
+    """
+    factor = lambda x: F.lit(x).cast("decimal(6,4)")
     per_age = cleaned.where(F.col("asset_id").isNotNull() & (F.col("payment_amount") > 0)).groupBy(
         "asset_id", MOB
     ).agg(F.sum("payment_amount").alias("amount"))
@@ -50,8 +54,8 @@ def asset_threshold_crossings(register: DataFrame, cleaned: DataFrame,
     adv = register.select("asset_id", "cohort", "total_advance")
     joined = curve.join(adv, "asset_id")
     firsts = joined.groupBy("asset_id").agg(
-        F.min(F.when(F.col("running") >= F.col("total_advance") * breakeven, F.col(MOB))).alias("months_to_breakeven"),
-        F.min(F.when(F.col("running") >= F.col("total_advance") * target, F.col(MOB))).alias("months_to_target_1_3x"),
+        F.min(F.when(F.col("running") >= F.col("total_advance") * factor(breakeven), F.col(MOB))).alias("months_to_breakeven"),
+        F.min(F.when(F.col("running") >= F.col("total_advance") * factor(target), F.col(MOB))).alias("months_to_target_1_3x"),
     )
     return adv.join(firsts, "asset_id", "left").select(
         "asset_id", "cohort",
@@ -81,9 +85,8 @@ EXTRACT_DATE = dt.date(2026, 6, 30)
 def missed_slot_streaks(register: DataFrame, cleaned: DataFrame, extract_date: dt.date = EXTRACT_DATE) -> DataFrame:
     """Per asset: due dates up to the extract, unpaid ones, and the longest unpaid run.
 
-    Rows are reduced to one per asset and calendar date first; the run
-    lengths then come from the gaps-and-islands trick (date rank minus the
-    running count of paid dates is constant inside an unpaid run).
+    Rows are reduced to one per asset and calendar date first.  The running
+    count of paid dates is constant inside an unpaid run, so it names the run.
     """
     cutoff = F.lit(extract_date + dt.timedelta(days=1)).cast("timestamp_ntz")
     rows = cleaned.where(F.col("asset_id").isNotNull() & (F.col("payment_date") < cutoff))
@@ -94,8 +97,7 @@ def missed_slot_streaks(register: DataFrame, cleaned: DataFrame, extract_date: d
     paid_int = F.col("paid").cast("int")
     marked = dates.select(
         "asset_id", "paid",
-        (F.row_number().over(order) - F.sum(paid_int).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .alias("island"),
+        F.sum(paid_int).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("island"),
     )
     runs = marked.where(~F.col("paid")).groupBy("asset_id", "island").agg(F.count(F.lit(1)).alias("run"))
     longest = runs.groupBy("asset_id").agg(F.max("run").alias("longest_unpaid_run"))

@@ -93,9 +93,7 @@ def dashboard_kpis(moic: DataFrame, insights: DataFrame) -> DataFrame:
     collected = F.when(has_capital, F.col("total_collected"))
     return frame.agg(
         F.count_if(F.coalesce(F.col("on_curve"), F.lit(False))).cast("bigint").alias("cohorts_on_curve"),
-        F.try_divide(
-            F.coalesce(F.sum(collected), F.lit(0.0)), F.sum("cohort_total_advance")
-        ).alias("recovery_rate"),
+        F.try_divide(F.sum(collected), F.sum("cohort_total_advance")).alias("recovery_rate"),
         _argmax_cohort("latest_cumulative_moic").alias("best_cohort"),
         F.max("latest_cumulative_moic").alias("best_cohort_moic"),
         F.min_by(

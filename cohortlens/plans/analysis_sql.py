@@ -188,8 +188,7 @@ MISSED_SLOT_STREAKS_SQL = _with_tail("""
         FROM cleaned WHERE asset_id IS NOT NULL AND payment_date < TIMESTAMP '2026-07-01 00:00:00'
         GROUP BY ALL),
 isl AS (SELECT asset_id, paid,
-               row_number() OVER (PARTITION BY asset_id ORDER BY due_date)
-               - sum(CAST(paid AS INTEGER)) OVER (PARTITION BY asset_id ORDER BY due_date
+               sum(CAST(paid AS INTEGER)) OVER (PARTITION BY asset_id ORDER BY due_date
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
         FROM d),
 runs AS (SELECT asset_id, max(n) AS longest FROM (SELECT asset_id, island, count(*) AS n FROM isl

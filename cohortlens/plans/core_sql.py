@@ -283,7 +283,7 @@ FROM summary""")
 
 DASHBOARD_KPIS_SQL = _with("""
 SELECT (SELECT count(DISTINCT cohort) FROM moic) AS cohorts_on_curve,
-       (SELECT COALESCE(sum(total_collected), 0) / sum(cohort_total_advance) FROM summary) AS recovery_rate,
+       (SELECT sum(total_collected) / sum(cohort_total_advance) FROM summary) AS recovery_rate,
        (SELECT arg_min(cohort, (-latest_cumulative_moic, cohort)) FILTER (WHERE latest_cumulative_moic IS NOT NULL)
         FROM insights) AS best_cohort,
        (SELECT max(latest_cumulative_moic) FROM insights) AS best_cohort_moic,
