@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -36,6 +36,8 @@ WORDS, PERCENT = 5, 80
 #: Documents, on average, whose shingles tell which are common.
 ORDER_SAMPLE = 5000
 BITMAP_BYTES = 128
+#: Partners of one document are compared in up to so many tasks.
+PARTS = 64
 
 _MASK = 2**64 - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -199,18 +201,31 @@ class SignatureTree:
         return found
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``docs`` that are similar.
+
+    Each text travels once for every pair, and a's text once for every part of
+    its partners, so that many partners of one document spread over tasks.
+    """
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    heads = pairs.select("a", F.col("a").alias("b"), "part").distinct()
+    texts = docs.select(F.col("doc_id").alias("b"), "text")
+    rows = pairs.unionByName(heads).join(texts, "b").select("a", "part", "b", "text")
+    rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, head = Shingler(), None
         for batch in batches:
-            a, b = batch.column(2), batch.column(3)
-            ok = [similar(a[i].values.to_numpy(), b[i].values.to_numpy()) for i in range(len(batch))]
-            yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
+            found = []
+            for a, b, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                own = shingles(text.as_py())
+                if a == b:
+                    head = own
+                elif similar(head, own):
+                    found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
+    return rows.mapInArrow(run, "a long, b long")
 
 
 def _join_blocks(blocks: DataFrame) -> DataFrame:
@@ -233,23 +248,26 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     classes = materialise(described.select("doc_id", *key).join(classes, key, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
 
     heads = classes.where("doc_id = class_id and n > 0").select("doc_id").distinct()
-    firsts = described.select("doc_id", "firsts").join(heads, "doc_id").select("doc_id", F.explode("firsts").alias("s"))
+    firsts = described.select("doc_id", "n", "firsts").join(heads, "doc_id").select("doc_id", "n", F.explode("firsts").alias("s"))
+    # Without a partner of similar size next to it in the order of sizes, a document has none in the block.
+    by_size = Window.partitionBy("s").orderBy("n")
+    near = (100 * F.lag("n").over(by_size) >= PERCENT * F.col("n")) | (100 * F.col("n") >= PERCENT * F.lead("n").over(by_size))
+    shared = materialise(firsts.withColumn("near", near).where("near").select("s", "doc_id"), "shared")
     # Blocks with the same members are one block; two sums of hashes stand for the members.
-    blocks = firsts.groupBy("s").agg(
+    blocks = shared.groupBy("s").agg(
         F.min("doc_id").alias("head"), F.count("*").alias("m"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("x1"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("x2")).where("m > 1")
+        F.bit_xor(F.xxhash64("doc_id")).alias("x1"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("x2"))
     blocks = blocks.groupBy("m", "x1", "x2").agg(F.min("s").alias("s"), F.min("head").alias("head")).select("s", "head")
-    members = materialise(firsts.join(blocks, "s"), "blocks")
-
-    wanted = members.select("doc_id").distinct()
-    sets = materialise(shingle_sets(docs.join(wanted, "doc_id")), "shingles")
+    members = materialise(shared.join(blocks, "s"), "blocks")
     pairs = members.where("head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialise(_verified(pairs, sets), "links")
+    links = materialise(_verified(pairs, docs), "links")
 
     joined = connected_components(links)
     members = members.join(joined, members["doc_id"] == joined["node"], "left").select("s", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = members.groupBy("s").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("s")
-    rest = members.join(apart, "s").join(sets, "doc_id").withColumnRenamed("s", "block")
+    rest = materialise(members.join(apart, "s"), "apart")
+    sets = shingle_sets(docs.join(rest.select("doc_id").distinct(), "doc_id"))
+    rest = rest.join(sets, "doc_id").withColumnRenamed("s", "block")
     found = connected_components(links.unionByName(_join_blocks(rest)))
     return classes.join(found, classes["class_id"] == found["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
