@@ -46,15 +46,17 @@ def curve_series(moic: DataFrame) -> DataFrame:
     )
 
 
-def moic_heatmap(moic: DataFrame, max_mob: int = 24) -> DataFrame:
+def moic_heatmap(moic: DataFrame) -> DataFrame:
     """Every cohort x every observed age, null where the cohort has no value.
 
-    The grid is built per cohort from the fixed age range and narrowed to the
-    ages observed anywhere with a semi-join, so no cross join is needed.
+    The grid is built per cohort up to the highest age of any cohort and
+    narrowed to the ages observed anywhere with a semi-join, so no cross join
+    is needed.  The window runs over one row per cohort.
     """
-    cohorts = moic.select("cohort").distinct()
     ages = moic.select(MOB).distinct()
-    grid = cohorts.select("cohort", F.explode(F.sequence(F.lit(0), F.lit(max_mob))).alias(MOB))
+    cohorts = moic.groupBy("cohort").agg(F.max(MOB).alias("last"))
+    cohorts = cohorts.withColumn("oldest", F.max("last").over(Window.partitionBy()))
+    grid = cohorts.select("cohort", F.explode(F.sequence(F.lit(0), F.col("oldest"))).alias(MOB))
     grid = grid.join(ages, MOB, "left_semi")
     return grid.join(moic.select("cohort", MOB, "cumulative_moic"), ["cohort", MOB], "left").select(
         "cohort", MOB, "cumulative_moic"

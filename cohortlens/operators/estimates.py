@@ -87,13 +87,13 @@ def branch_heavy_hitters(cleaned: DataFrame, share: float = 0.05) -> DataFrame:
 
 
 def _poisson_one(u: Column) -> Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u`` (cut at 8)."""
+    """Inverse-CDF draw from Poisson(1) for a uniform ``u``; larger draws are rarer than 2**-53."""
     expr = None
     cdf = 0.0
-    for k in range(8):
+    for k in range(18):
         cdf += math.exp(-1.0) / math.factorial(k)
         expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-    return expr.otherwise(F.lit(8))
+    return expr.otherwise(F.lit(18))
 
 
 def bootstrap_moic_interval(asset_moic: DataFrame, replicates: int = 200, level: float = 0.95,

@@ -92,12 +92,12 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_moic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort x age matrix of cumulative MOIC, ages 0 to 24."""
-    return summaries.moic_matrix(LedgerFrames.from_dir(spark, data_dir).moic, "cumulative_moic")
+    return LedgerFrames.from_dir(spark, data_dir).matrix("cumulative_moic")
 
 
 def payment_moic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort x age matrix of payment MOIC, ages 0 to 24."""
-    return summaries.moic_matrix(LedgerFrames.from_dir(spark, data_dir).moic, "payment_moic")
+    return LedgerFrames.from_dir(spark, data_dir).matrix("payment_moic")
 
 
 def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:

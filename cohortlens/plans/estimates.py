@@ -45,7 +45,8 @@ def bootstrap_moic_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of cohorts with similar cumulative MOIC curves."""
-    return models.curve_shape_clusters(LedgerFrames.from_dir(spark, data_dir).moic)
+    frames = LedgerFrames.from_dir(spark, data_dir)
+    return models.curve_shape_clusters(frames.moic, max_mob=frames.max_mob)
 
 
 def _features(spark: SparkSession, data_dir: str) -> tuple[LedgerFrames, DataFrame, DataFrame]:

@@ -78,6 +78,10 @@ class LedgerFrames:
         dense = curves.dense_collections(self.cells)
         return shared(curves.curve_metrics(dense, self.capital).select(*curves.MOIC_COLUMNS))
 
+    def matrix(self, value: str) -> DataFrame:
+        """Cohort x age matrix of ``value`` up to the ledger's age limit."""
+        return summaries.moic_matrix(self.moic, value, self.max_mob)
+
     @cached_property
     def summary(self) -> DataFrame:
         return summaries.cohort_summary(self.moic, self.capital)

@@ -78,8 +78,8 @@ def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFram
         "moic_table": moic,
         "cohort_summary": summaries.cohort_summary(moic, frames.capital),
         "executive_insights": insights.executive_insights(cohort_frame),
-        "cumulative_moic_matrix": summaries.moic_matrix(moic, "cumulative_moic"),
-        "payment_moic_matrix": summaries.moic_matrix(moic, "payment_moic"),
+        "cumulative_moic_matrix": frames.matrix("cumulative_moic"),
+        "payment_moic_matrix": frames.matrix("payment_moic"),
         "portfolio_summary": insights.portfolio_summary(cohort_frame),
     }
     reason = F.col("exclusion_reason")

@@ -50,7 +50,8 @@ def windowed_collections_with_watermark(spark: SparkSession, data_dir: str) -> D
     """Weekly collections by payment date, closed two weeks after the week ends."""
     work, firsts = _firsts(spark, data_dir)
     weekly = feed_stream.weekly_collections_stream(feed_stream.read_stream(spark, firsts))
-    return spark.read.parquet(feed_stream.run_append(spark, weekly, work, "weekly_collections"))
+    log = feed_stream.run_update_aggregate(spark, weekly, work, "weekly_collections")
+    return feed_stream.read_upsert_log(spark, log, ["week_start"])
 
 
 def streaming_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

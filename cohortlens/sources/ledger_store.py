@@ -6,8 +6,13 @@ Layout below the store folder:
   batch, partitioned by payment month (``pay_month``), written first;
 * ``batches/batch-<seq>-<id>/applied``   delivery ids the batch applied,
   written last - its ``_SUCCESS`` marker commits the batch;
-* ``register/v-<seq>-<id>``              asset register versions, each with
-  the first-row fields of every asset and whether it came from the ledger.
+* ``register/v-<n>-<id>``                asset register versions, each with
+  the first-row fields of every asset and whether it came from the ledger;
+  ``n`` is the number of batches that the version covers.
+
+The register is brought up to date from the batches it doesn't cover yet, both
+after a batch is written and before the next one, so a stop between the two
+writes leaves nothing out.
 
 Readers see committed batches only, so a refresh stopped part-way leaves no
 trace and a rerun applies exactly the deliveries not yet recorded.  New rows
@@ -24,11 +29,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import cohort_label, month_label
 from cohortlens.operators import curves
+from cohortlens.operators.cleaning import label_ledger
 from cohortlens.operators.curves import null_safe_join
 from cohortlens.plans.ledger import LedgerFrames
 from cohortlens.sources.tables import LEDGER_COLUMNS
 
 LABELLED_COLUMNS = [*LEDGER_COLUMNS, "exclusion_reason", "months_on_book", "cohort"]
+#: What makes two rows the same; a null payment isn't a payment of 0.
+CONTENT_COLUMNS = [c for c in LEDGER_COLUMNS if c != "payment_amount"] + ["parsed_payment"]
 NO_MONTH = "none"
 
 # Stored row schema; ``pay_month`` is the partition column.
@@ -36,7 +44,7 @@ ROW_SCHEMA = (
     "asset_id string, origination_date timestamp_ntz, total_advance decimal(18,4), "
     "total_emi decimal(18,4), payment_date timestamp_ntz, payment_amount decimal(18,4), "
     "receipt_no string, branch_id bigint, remarks string, exclusion_reason string, "
-    "months_on_book int, cohort string, pay_month string"
+    "months_on_book int, cohort string, parsed_payment decimal(18,4), pay_month string"
 )
 
 
@@ -113,39 +121,46 @@ class LedgerStore:
         delivery_ids.select("delivery_id").write.mode("errorifexists").parquet(f"{batch}/applied")
         return batch
 
-    def _write_register(self, register: DataFrame) -> None:
-        seq = len(self.register_versions())
-        register.write.mode("errorifexists").parquet(f"{self.root}/register/v-{seq:06d}-{uuid.uuid4().hex[:8]}")
+    def _update_register(self) -> None:
+        """Fold the batches that the newest register doesn't cover into a new version."""
+        versions, batches = self.register_versions(), self.batches()
+        covered = int(versions[-1].rsplit("/", 1)[1].split("-")[1]) if versions else 0
+        if covered == len(batches):
+            return
+        if covered:
+            register = self.register()
+        else:
+            register = _register_keys(self._batch_rows(batches[0])).withColumn("from_ledger", F.lit(True))
+        for batch in batches[max(covered, 1):]:
+            register = _merge_registers(register, _register_keys(self._batch_rows(batch)))
+        name = f"v-{len(batches):06d}-{uuid.uuid4().hex[:8]}"
+        register.write.mode("errorifexists").parquet(f"{self.root}/register/{name}")
 
     def initialise(self, ledger_raw: DataFrame) -> None:
         """Store the labelled extract as the first batch and the first register."""
-        if self.batches():
-            return
-        labelled = LedgerFrames(ledger_raw).labelled
-        none = self.spark.createDataFrame([], "delivery_id bigint")
-        self._write_batch(labelled, none)
-        stored = self.rows().select(*LABELLED_COLUMNS)
-        first = _register_keys(stored).withColumn("from_ledger", F.lit(True))
-        self._write_register(first)
+        if not self.batches():
+            none = self.spark.createDataFrame([], "delivery_id bigint")
+            self._write_batch(_labelled_with_parsed_payment(ledger_raw), none)
+        self._update_register()
 
     def apply(self, feed: DataFrame) -> int:
         """Apply the deliveries not yet recorded; returns the number applied."""
+        self._update_register()
         pending = feed.join(self.applied_ids(), "delivery_id", "left_anti").cache()
         try:
             count = pending.count()
             if count == 0:
                 return 0
-            delivered = LedgerFrames(pending.select(*LEDGER_COLUMNS)).labelled
+            delivered = _labelled_with_parsed_payment(pending.select(*LEDGER_COLUMNS))
             months = [
                 r.m for r in delivered.select(
                     F.coalesce(month_label("payment_date"), F.lit(NO_MONTH)).alias("m")
                 ).distinct().collect()
             ]
-            known = self.rows(months).select(*LEDGER_COLUMNS)
-            fresh = null_safe_join(delivered, known, LEDGER_COLUMNS, "left_anti")
-            batch = self._write_batch(fresh, pending)
-            added = self._batch_rows(batch)
-            self._upsert_register(added)
+            known = self.rows(months).select(*CONTENT_COLUMNS)
+            fresh = null_safe_join(delivered, known, CONTENT_COLUMNS, "left_anti")
+            self._write_batch(fresh, pending)
+            self._update_register()
             return count
         finally:
             pending.unpersist()
@@ -154,10 +169,11 @@ class LedgerStore:
         path = f"{batch}/rows"
         return self.spark.read.schema(ROW_SCHEMA).option("basePath", path).parquet(path).select(*LABELLED_COLUMNS)
 
-    def _upsert_register(self, added: DataFrame) -> None:
-        """Fold the new rows' first-row keys into the stored register."""
-        update = _register_keys(added)
-        self._write_register(_merge_registers(self.register(), update))
+
+def _labelled_with_parsed_payment(raw: DataFrame) -> DataFrame:
+    """Labelled distinct rows that also keep the payment as parsed, before a null became 0."""
+    counted = LedgerFrames(raw).counted.withColumn("parsed_payment", F.col("payment_amount"))
+    return label_ledger(counted).drop("copies")
 
 
 def _register_keys(labelled: DataFrame) -> DataFrame:

@@ -162,28 +162,20 @@ def exclusion_counts_stream(firsts_stream: DataFrame) -> DataFrame:
     return bad.groupBy("file_name", "exclusion_reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def weekly_collections_stream(firsts_stream: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Weekly (Monday-start) collections by payment date, closed after ``lateness``.
+def weekly_collections_stream(firsts_stream: DataFrame, lateness_days: int = 14) -> DataFrame:
+    """Weekly (Monday-start) collections by payment date, closed ``lateness_days`` after the week's end.
 
-    Rows whose week has already closed when they arrive are dropped.
+    A row counts if it was received before its week closed, or has no receipt time.  That depends on
+    the row alone, so the result is the same however the stream is cut into
+    batches, and a payment dated in the future closes no week.  The state is
+    one row per week.
     """
     paid = firsts_stream.where(F.col("exclusion_reason").isNull() & (F.col("payment_amount") > 0))
-    timed = paid.withColumn("event_time", F.col("payment_date").cast("timestamp"))
-    week = F.window("event_time", "7 days", "7 days", "4 days")
-    return timed.withWatermark("event_time", lateness).groupBy(week.alias("week")).agg(
+    start = F.to_date(F.date_trunc("week", "payment_date"))
+    in_time = F.to_date("received_at") < F.date_add(start, 7 + lateness_days)
+    return paid.where(F.coalesce(in_time, F.lit(True))).groupBy(start.alias("week_start")).agg(
         F.sum("payment_amount").cast("double").alias("collections"), F.count(F.lit(1)).alias("payments")
-    ).select(
-        F.to_date("week.start").alias("week_start"),
-        F.date_sub(F.to_date("week.end"), 1).alias("week_end"),
-        "collections", "payments",
-    )
-
-
-def run_append(spark: SparkSession, stream: DataFrame, work: str, name: str) -> str:
-    sink = f"{work}/{name}"
-    _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
-         f"{work}/_checkpoints/{name}")
-    return sink
+    ).select("week_start", F.date_add("week_start", 6).alias("week_end"), "collections", "payments")
 
 
 # Servicing status events --------------------------------------------------------

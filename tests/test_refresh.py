@@ -45,3 +45,48 @@ def test_refresh_in_pieces_matches_rebuild(spark, data_root, folder):
     )
     assert_same_rows_frames(register_view(pieces.register()), want)
     assert_same_rows_frames(register_view(whole.register()), want)
+
+
+ROW = "asset_id string, origination_date string, total_advance string, total_emi string, payment_date string, payment_amount string, receipt_no string, branch_id long, remarks string"
+
+
+def _ledger(spark, *rows):
+    """Made-up rows of (asset, payment amount)."""
+    return spark.createDataFrame([(a, "2024-01-05", "100", "10", "2024-02-05", p, "r", 1, None) for a, p in rows], ROW)
+
+
+def _feed(spark, first_id, *rows):
+    return _ledger(spark, *rows).withColumn("delivery_id", F.lit(first_id) + F.monotonically_increasing_id())
+
+
+def test_null_payment_stays_beside_a_stored_zero(spark):
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-null-"))
+    store.initialise(_ledger(spark, ("1", "0"), ("2", "7")))
+    store.apply(_feed(spark, 1, ("1", None), ("1", "0")))
+    assert sorted((r["asset_id"], int(r["payment_amount"])) for r in store.labelled().collect()) == [("1", 0), ("1", 0), ("2", 7)]
+
+
+def test_register_catches_up_after_a_stop(spark, monkeypatch):
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-stop-"))
+
+    def stopped(self):
+        raise KeyboardInterrupt
+
+    def sources():
+        return {r["asset_id"]: r["source"] for r in register_view(store.register()).collect()}
+
+    with monkeypatch.context() as m:
+        m.setattr(LedgerStore, "_update_register", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.initialise(_ledger(spark, ("1", "5")))
+    store.initialise(_ledger(spark, ("1", "5")))
+    assert sources() == {"1": "ledger"}
+
+    update = LedgerStore._update_register
+    with monkeypatch.context() as m:
+        calls = []
+        m.setattr(LedgerStore, "_update_register", lambda self: stopped(self) if calls else calls.append(update(self)))
+        with pytest.raises(KeyboardInterrupt):
+            store.apply(_feed(spark, 1, ("2", "5")))
+    assert store.apply(_feed(spark, 1, ("2", "5"))) == 0
+    assert sources() == {"1": "ledger", "2": "feed"}

@@ -99,3 +99,17 @@ def test_latest_status_stream_matches_batch(spark, data_root, folder_name):
     log = feed_stream.run_update_aggregate(spark, feed_stream.latest_status_stream(events), work, "latest")
     got = feed_stream.read_upsert_log(spark, log, ["asset_id"])
     assert_same_rows_frames(got, servicing.latest_asset_status(status))
+
+
+def test_weekly_collections_close_after_the_allowance_in_any_batches(spark):
+    """Made-up rows: a payment of Wednesday 2026-07-01 is late from 2026-07-20 on; one dated in the future closes nothing."""
+    rows = [("2030-01-01", "2026-07-02", 1), ("2026-07-01", "2026-07-19", 5), ("2026-07-01", "2026-07-20", 7)]
+    paid = spark.createDataFrame(rows, "payment_date string, received_at string, payment_amount int").select(
+        F.col("payment_date").cast("timestamp_ntz"), F.col("received_at").cast("timestamp"), "payment_amount", F.lit(None).cast("string").alias("exclusion_reason"))
+    folder, work = tempfile.mkdtemp(prefix="weekly-"), tempfile.mkdtemp(prefix="weekly-work-")
+    _split_into_files(paid, "received_at", 3, folder)
+    for name, files in (("whole", None), ("split", 1)):
+        weekly = feed_stream.weekly_collections_stream(feed_stream.read_stream(spark, folder, files))
+        log = feed_stream.run_update_aggregate(spark, weekly, work, name)
+        got = feed_stream.read_upsert_log(spark, log, ["week_start"]).orderBy("week_start").collect()
+        assert [(str(r["week_start"]), str(r["week_end"]), r["collections"]) for r in got] == [("2026-06-29", "2026-07-05", 5.0), ("2029-12-31", "2030-01-06", 1.0)]
