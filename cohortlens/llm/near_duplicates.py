@@ -10,10 +10,12 @@ shingles reaches 0.8.  No link between different texts is lost:
    blocks small and changes no result.
 3. Each member of a block is compared with the block's smallest id.  This
    already joins large groups of copies, without listing their pairs.
-4. Blocks whose members are still apart go through a signature tree.  Its nodes
-   hold the union of their members' bitmaps and their range of sizes, and two
-   nodes are followed only if some pair below them could be similar enough and
-   isn't joined yet.
+4. Blocks whose members are still apart are cut into leaves of bounded size.
+   Neighbouring leaves are compared first, which joins most of what is dense.
+   For the others, a signature tree over the leaves is a table of nodes with the
+   union of their members' bitmaps and their range of sizes.  Pairs of nodes are
+   followed level by level, and only if some pair below them could be similar
+   enough and isn't joined yet.  A task then compares the members of two leaves.
 
 Empty and null texts have no shingles and link with nothing; a text of fewer
 than five words is one shingle.
@@ -22,9 +24,9 @@ than five words is one shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ ORDER_SAMPLE = 5000
 BITMAP_BYTES = 128
 #: Partners of one document are compared in up to so many tasks.
 PARTS = 64
+#: Powers of two: the most members of a leaf, and the most children of a node.
+LEAF_BITS, NODE_BITS = 5, 6
 
 _MASK = 2**64 - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -110,8 +114,14 @@ def common_shingles(docs: DataFrame, sample: int = ORDER_SAMPLE) -> np.ndarray:
     return np.sort(seen.select("s").toPandas()["s"].to_numpy("int64").view("uint64"))
 
 
+def _bitmap(s: np.ndarray) -> np.ndarray:
+    bits = np.zeros(BITMAP_BYTES * 8, bool)
+    bits[(s % np.uint64(len(bits))).astype("int64")] = True
+    return bits
+
+
 def describe(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """For each document: set size, a 128-bit fingerprint of the set, and its first shingles in the order."""
+    """For each document: set size, a 128-bit fingerprint and a bitmap of the set, and its first shingles in the order."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,20 +129,21 @@ def describe(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                sizes, k1, k2, firsts = [], [], [], []
+                sizes, k1, k2, bits, firsts = [], [], [], [], []
                 for text in batch.column(1).to_pylist():
                     s = shingles(text)
                     sizes.append(len(s))
                     k1.append(s.sum(dtype="uint64"))
                     k2.append(_mix(s).sum(dtype="uint64"))
+                    bits.append(np.packbits(_bitmap(s)).view("uint64"))
                     if len(last) and len(s):
                         late = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
                         s = np.concatenate([s[~late], s[late]])
                     firsts.append(s[:len(s) - -(-len(s) * PERCENT // 100) + 1] if len(s) else s)
                 number = lambda x: pa.array(np.array(x, "uint64").view("int64"))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), number(k1), number(k2), _lists(firsts)], ["doc_id", "n", "k1", "k2", "firsts"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), number(k1), number(k2), _lists(bits), _lists(firsts)], ["doc_id", "n", "k1", "k2", "bits", "firsts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, k1 long, k2 long, firsts array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, k1 long, k2 long, bits array<long>, firsts array<long>")
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -152,9 +163,7 @@ class SignatureTree:
         """(low size, high size, union of bitmaps, left, right, first, last)."""
         if hi - lo == 1:
             s = self.sets[self.order[lo]]
-            bits = np.zeros(BITMAP_BYTES * 8, bool)
-            bits[(s % np.uint64(len(bits))).astype("int64")] = True
-            return len(s), len(s), bits, None, None, lo, hi
+            return len(s), len(s), _bitmap(s), None, None, lo, hi
         mid = (lo + hi) // 2
         left, right = self._build(lo, mid), self._build(mid, hi)
         return left[0], right[1], left[2] | right[2], left, right, lo, hi
@@ -228,15 +237,116 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long")
 
 
-def _join_blocks(blocks: DataFrame) -> DataFrame:
-    """Links within blocks (block, doc_id, component, shingles)."""
+def _placed(members: DataFrame) -> tuple[DataFrame, int]:
+    """``members`` with their place in the order of blocks, components and sizes, and the bits that places take."""
+    order = ["block", "component", "n", "doc_id"]
+    rows = members.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+    rows = materialise(rows, "placed")
+    part, nth = F.shiftright("row", 33), F.col("row").bitwiseAND(2**33 - 1)
+    parts, most = rows.agg(F.coalesce(F.max(part), F.lit(0)), F.coalesce(F.max(nth), F.lit(0))).first()
+    width = most.bit_length()
+    return rows.withColumn("place", F.shiftleft(part, width) + nth).drop("row"), width + parts.bit_length()
+
 
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        ids = block["doc_id"].tolist()
-        tree = SignatureTree(block["shingles"].tolist(), block["component"].tolist())
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in tree.links()], columns=["a", "b"]).astype("int64")
+def _nodes(members: DataFrame, bits: int) -> DataFrame:
+    """Nodes of 2^bits places.
+
+    ``need`` is what the least demanding member must share: of a set with n
+    shingles, a similar one lacks at most a fifth, and so at most as many bits.
+    """
+    ones = F.aggregate("bits", F.lit(0), lambda n, x: n + F.bit_count(x))
+    return members.groupBy("block", F.shiftright("place", bits).alias("node")).agg(
+        F.min("n").alias("lo"), F.max("n").alias("hi"), F.min("label").alias("first"), F.max("label").alias("last"),
+        F.min(100 * ones - (100 - PERCENT) * F.col("n")).alias("need"),
+        F.array(*[F.bit_or(F.get("bits", F.lit(i))) for i in range(BITMAP_BYTES // 8)]).alias("bits"))
+
+
+def _node_pairs(members: DataFrame, bits: int) -> DataFrame:
+    """Pairs of leaves (block, a, b) below which documents may be similar and aren't joined, from the roots down."""
+    levels = [LEAF_BITS]
+    while levels[-1] < bits:
+        levels.append(levels[-1] + NODE_BITS)
+    pairs = members.select("block", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).distinct()
+    for level in levels[-2::-1]:
+        nodes = materialise(_nodes(members, level).withColumn("up", F.shiftright("node", NODE_BITS)), "nodes")
+        x, y = (nodes.select("block", *[F.col(c).alias(f"{side}_{c}") for c in nodes.columns if c != "block"]) for side in "xy")
+        both = F.aggregate(F.zip_with("x_bits", "y_bits", lambda p, q: F.bit_count(p.bitwiseAND(q))), F.lit(0), lambda n, k: n + k)
+        apart = F.least("x_first", "y_first") < F.greatest("x_last", "y_last")
+        sizes = (100 * F.col("x_hi") >= PERCENT * F.col("y_lo")) & (100 * F.col("y_hi") >= PERCENT * F.col("x_lo"))
+        pairs = pairs.join(x.withColumnRenamed("x_up", "a"), ["block", "a"]).join(y.withColumnRenamed("y_up", "b"), ["block", "b"])
+        pairs = pairs.where((F.col("x_node") <= F.col("y_node")) & apart & sizes & (100 * both >= F.greatest("x_need", "y_need")))
+        pairs = materialise(pairs.select("block", F.col("x_node").alias("a"), F.col("y_node").alias("b")), "node-pairs")
+    return pairs
+
+
+def _compared(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join the similar members of each pair of leaves (block, a, b).
+
+    Bitmaps tell which members may have a partner; only their texts travel.
+    """
+    one = F.struct("doc_id", "label", "n", "bits")
+    leaves = members.groupBy("block", F.shiftright("place", LEAF_BITS).alias("leaf")).agg(F.collect_list(one).alias("m"))
+    x, y = (leaves.select("block", F.col("leaf").alias(side), F.col("m").alias(f"m_{side}")) for side in "ab")
+    rows = pairs.join(x, ["block", "a"]).join(y, ["block", "b"]).select("m_a", F.when(F.col("a") != F.col("b"), F.col("m_b")).alias("m_b"))
+
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(column: pa.Array, i: int) -> tuple[np.ndarray, ...]:
+            m = column[i].values
+            bits = m.field("bits").flatten().to_numpy().reshape(len(m), -1)
+            ids, label, n = (m.field(c).to_numpy() for c in ("doc_id", "label", "n"))
+            return ids, label, n, np.unpackbits(np.ascontiguousarray(bits).view("uint8"), axis=1).astype("float32")
 
-    return blocks.groupBy("block").applyInPandas(run, "a long, b long")
+        for batch in batches:
+            found = []
+            for i in range(len(batch)):
+                a = read(batch.column(0), i)
+                b = read(batch.column(1), i) if batch.column(1)[i].is_valid else a
+                common, total = a[3] @ b[3].T, a[2][:, None] + b[2]
+                # Similar sets share PERCENT / (100 + PERCENT) of their total size; bits that one lacks are shingles it lacks.
+                most = np.minimum((a[2] - a[3].sum(1))[:, None], b[2] - b[3].sum(1)) + common
+                may = (a[1][:, None] != b[1]) & ((100 + PERCENT) * most >= PERCENT * total)
+                some = {*zip(a[0][may.any(1)].tolist(), a[1][may.any(1)].tolist()), *zip(b[0][may.any(0)].tolist(), b[1][may.any(0)].tolist())}
+                if some:
+                    found.append([{"doc_id": d, "label": c} for d, c in sorted(some)])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.struct([("doc_id", pa.int64()), ("label", pa.int64())])))], ["some"])
+
+    groups = rows.mapInArrow(partners, "some array<struct<doc_id:long,label:long>>").distinct()
+    each = groups.select(F.xxhash64("some").alias("g"), F.explode("some").alias("d")).select("g", "d.*")
+    each = each.join(docs.select("doc_id", "text"), "doc_id").select("g", "doc_id", "label", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingler()
+        members = ((g, d, c, shingles(t.as_py())) for x in batches for g, d, c, t in zip(*[x.column(k).to_pylist() for k in range(3)], x.column(3)))
+        for _, group in groupby(members, lambda m: m[0]):
+            _, ids, labels, sets = zip(*group)
+            found = SignatureTree(list(sets), list(labels)).links()
+            yield pa.RecordBatch.from_arrays([pa.array([ids[x[k]] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return each.repartition("g").sortWithinPartitions("g").mapInArrow(run, "a long, b long")
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` of blocks that ``links`` leave apart, with their component as ``label``."""
+    joined = connected_components(links)
+    members = members.join(joined, members["doc_id"] == joined["node"], "left").drop("node").withColumn("label", F.coalesce("component", "doc_id"))
+    apart = members.groupBy("block").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("block")
+    return members.join(apart, "block")
+
+
+def _join_blocks(members: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
+    """``links`` and those that are missing within blocks (block, doc_id, n, bits)."""
+    members, bits = _placed(_labelled(members, links))
+    leaf = F.shiftright("place", LEAF_BITS)
+    leaves = members.select("block", leaf.alias("a")).distinct()
+    after = leaves.select("block", F.col("a").alias("b"))
+    near = leaves.select("block", "a", F.explode(F.array(F.col("a"), F.col("a") + 1)).alias("b")).join(after, ["block", "b"])
+    links = materialise(links.unionByName(_compared(near, members, docs)), "links")
+
+    wide = members.groupBy("block").agg((F.max(leaf) - F.min(leaf)).alias("width")).where("width > 1").select("block")
+    members = materialise(_labelled(members.drop("component", "label").join(wide, "block"), links), "wide")
+    if members.isEmpty():
+        return links
+    return links.unionByName(_compared(_node_pairs(members, bits).where("b > a + 1"), members, docs))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -262,13 +372,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     pairs = members.where("head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = materialise(_verified(pairs, docs), "links")
 
-    joined = connected_components(links)
-    members = members.join(joined, members["doc_id"] == joined["node"], "left").select("s", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    apart = members.groupBy("s").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("s")
-    rest = materialise(members.join(apart, "s"), "apart")
-    sets = shingle_sets(docs.join(rest.select("doc_id").distinct(), "doc_id"))
-    rest = rest.join(sets, "doc_id").withColumnRenamed("s", "block")
-    found = connected_components(links.unionByName(_join_blocks(rest)))
+    members = members.select(F.col("s").alias("block"), "doc_id").join(described.select("doc_id", "n", "bits"), "doc_id")
+    found = connected_components(_join_blocks(members, links, docs))
     return classes.join(found, classes["class_id"] == found["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
 

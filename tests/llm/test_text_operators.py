@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, chat, language_id, near_duplicates, packing, privacy, quality, top_k, warc
 from cohortlens.session import new_work_dir
@@ -144,6 +145,27 @@ def test_chains_of_near_copies_stay_joined(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_components(rows).collect()} == want
 
 
+def test_large_blocks_are_compared_in_bounded_groups(spark, monkeypatch):
+    """A large group of near copies, and strangers that share a passage with it and are similar only among themselves."""
+    words = [f"w{i}" for i in range(100)]
+    texts = {i: " ".join([*words, f"copy{i}"]) for i in range(150)}
+    texts |= {1000 + i: " ".join([*words[:60], *[f"own{i // 2}x{j}" for j in range(30)], f"end{i}"]) for i in range(200)}
+    most, compared = [], near_duplicates._compared
+
+    def counted(pairs, members, docs):
+        most.append(members.groupBy("block", F.shiftright("place", 2)).count().agg(F.max("count")).first()[0])
+        return compared(pairs, members, docs)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    monkeypatch.setattr(near_duplicates, "LEAF_BITS", 2)
+    monkeypatch.setattr(near_duplicates, "NODE_BITS", 2)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "common_shingles", lambda docs: np.zeros(0, "uint64"))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_components(rows).collect()}
+    assert got == _components(_sets(texts))
+    assert len(most) == 2 and max(most) <= 4
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-60, 60, (300, 8)).astype(float)
