@@ -87,6 +87,14 @@ def test_revealing_terms_go_and_other_text_stays(spark):
     assert all(got[i] == t for i, t in rows[3:])
 
 
+def test_names_go_wherever_they_stand(spark):
+    """The same footer under many texts, with a name that also stands after the address and elsewhere."""
+    rows = [(i, f"Jane Quill wrote number {i}. " + "plain words " * 9 + "Questions? Write to Quill: q@mail.example (Jane Quill)") for i in range(4)]
+    rows += [(i, f"ordinary words to write, number {i}") for i in range(4, 90)]
+    got = [r["text"] for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert not any(x in text for text in got[:4] for x in ("Quill", "Jane", "q@mail")) and got[4:] == [t for _, t in rows[4:]]
+
+
 def test_bpe_matches_tiktoken(spark, written, texts):
     import tiktoken
 
