@@ -7,6 +7,7 @@ stage's result as Parquet to the shared work folder and reads it back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm import language_id, near_duplicates, packing, privacy, quality
 from cohortlens.llm.tables import materialise, read_documents
@@ -24,8 +25,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates.near_duplicate_components(docs)
-    return docs.join(found.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates.near_duplicate_components(docs.select(F.col("_row").alias("doc_id"), "text"))
+    groups = docs.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return docs.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlens.llm import bpe, chat, language_id, near_duplicates, packing, privacy, quality, top_k, warc
 from cohortlens.session import new_work_dir
 
@@ -95,6 +96,15 @@ def test_names_go_wherever_they_stand(spark):
     assert not any(x in text for text in got[:4] for x in ("Quill", "Jane", "q@mail")) and got[4:] == [t for _, t in rows[4:]]
 
 
+def test_null_and_repeated_ids_are_cleaned_and_kept(spark):
+    rows = [(None, "mail a@mail.example now"), (None, "mail a@mail.example now"), (7, "first b@mail.example text"), (7, "a clean text that has the same id and stays whole")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(r["text"] for r in privacy.sanitise(docs).collect())
+    assert got == sorted(["mail <email> now"] * 2 + ["first <email> text", rows[3][1]])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.unionByName(docs), "").collect()
+    assert sorted(r["text"] for r in kept) == sorted({t for _, t in rows})
+
+
 def test_bpe_matches_tiktoken(spark, written, texts):
     import tiktoken
 
