@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 DISCOUNT = 0.75
 #: Labelled texts of each language to learn from, on average.
 TEXTS_PER_LANGUAGE = 800
+#: With fewer calibration texts, the spread of a language comes from all languages.
+LEAST_TEXTS = 30
 BITS = 21
 PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
 
@@ -126,6 +128,18 @@ class LanguageModel:
         return self.languages[i], float(share), float(bits[i]), bool(bits[i] > mean + 8 * spread + 8 / np.sqrt(n))
 
 
+def rejection_limits(seen: dict[str, tuple[int, float, float]]) -> dict[str, tuple[float, float]]:
+    """Mean and spread of each language from (texts, mean, spread) of its calibration texts.
+
+    Few texts show neither well: their spread is at least that within all
+    languages, widened by the error of the mean.  If all languages together
+    have too few, such a language has no limit and rejects nothing.
+    """
+    free = sum(n - 1 for n, _, _ in seen.values())
+    pooled = np.sqrt(sum(n * spread**2 for n, _, spread in seen.values()) / free) if free >= LEAST_TEXTS else np.inf
+    return {lang: (mean, spread if n >= LEAST_TEXTS else float(max(spread, pooled) * np.sqrt(1 + 1 / n))) for lang, (n, mean, spread) in seen.items()}
+
+
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from (doc_id, text, lang); a fifth of the sample sets the rejection limits.
 
@@ -155,8 +169,8 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     parts = {lang: KneserNey(g["gram"].to_numpy("uint64"), g["n"].to_numpy("float64"), known) for lang, g in sorted(grams.groupby("lang"))}
     model = LanguageModel(list(parts), list(parts.values()))
     seen = predict(sample.where("calibrate"), model).where("cross_entropy is not null")
-    for r in seen.groupBy("lang_pred").agg(F.avg("cross_entropy").alias("mean"), F.stddev_pop("cross_entropy").alias("spread")).collect():
-        model.limits[r["lang_pred"]] = (r["mean"], r["spread"])
+    rows = seen.groupBy("lang_pred").agg(F.count("*").alias("n"), F.avg("cross_entropy").alias("mean"), F.stddev_pop("cross_entropy").alias("spread")).collect()
+    model.limits = rejection_limits({r["lang_pred"]: (r["n"], r["mean"], r["spread"]) for r in rows})
     return model
 
 

@@ -256,6 +256,12 @@ def test_torn_members_are_joined():
     assert [r[-1] for r in warc._join_pieces(iter(pieces))] == [body, body]
 
 
+def test_few_calibration_texts_reject_no_clean_text():
+    limits = language_id.rejection_limits({"en": (160, 3.0, 0.1), "eo": (1, 3.1, 0.0)})
+    assert limits["en"] == (3.0, 0.1) and limits["eo"][1] >= 0.1
+    assert language_id.rejection_limits({"eo": (1, 3.1, 0.0)})["eo"][1] == np.inf
+
+
 def test_chats_fold_and_read_back(spark):
     hard = "\\l <end>\\\\<text>\\"  # made up to look like control strings
     events = [(1, 1, 1, "start", "user", ""), (1, 1, 2, "delta", "user", hard), (1, 2, 3, "start", "assistant", ""), (1, 2, 4, "delta", "assistant", "no"),
