@@ -67,8 +67,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows.select(F.col("value").cast("string")).write.option("lineSep", "\0").text(path)
 
 
-def _parse(member: bytes) -> tuple | None:
-    """The record of a gzip member; None if it isn't whole."""
+def _parse(member: bytes) -> tuple[tuple, bytes] | None:
+    """The record of the first gzip member and the bytes behind it; None if it isn't whole."""
     unpack = zlib.decompressobj(31)
     try:
         data = unpack.decompress(member)
@@ -77,7 +77,7 @@ def _parse(member: bytes) -> tuple | None:
     if not unpack.eof:
         return None
     if not data:
-        return ()
+        return (), unpack.unused_data
     head, _, rest = data.partition(b"\r\n\r\n")
     lines = head.decode("utf-8", "replace").split("\r\n")
     if not lines[0].startswith("WARC/"):
@@ -88,8 +88,18 @@ def _parse(member: bytes) -> tuple | None:
     digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha256:")
     if fields["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"damaged record {fields.get('WARC-Record-ID')}")
-    return (number(fields.get("WARC-Record-ID")), fields.get("WARC-Target-URI"), fields["WARC-Type"], number(fields.get("WARC-Refers-To")),
-            int(fields.get("X-Payload-Length", len(payload))), digest, payload)
+    record = (number(fields.get("WARC-Record-ID")), fields.get("WARC-Target-URI"), fields["WARC-Type"], number(fields.get("WARC-Refers-To")),
+              int(fields.get("X-Payload-Length", len(payload))), digest, payload)
+    return record, unpack.unused_data
+
+
+def _take_records(held: bytes) -> tuple[list[tuple], bytes]:
+    """All whole records at the start of ``held``, and what is left."""
+    found = []
+    while held and (first := _parse(held)) is not None:
+        record, held = first
+        found += [record] * bool(record)
+    return found, held
 
 
 def _starts_member(piece: bytes) -> bool:
@@ -114,11 +124,8 @@ def _join_pieces(pieces: Iterator[tuple[str, int, bytes]]) -> Iterator[tuple]:
         if held and _starts_member(MAGIC + piece) and _parse(held) is None and _parse(MAGIC + piece) is not None:
             yield (*place, nth, held)
             held, nth = b"", nth + 1
-        held += MAGIC + piece
-        if (record := _parse(held)) is not None:
-            held = b""
-            if record:
-                yield record
+        records, held = _take_records(held + MAGIC + piece)
+        yield from records
     if held:
         yield (*place, nth, held)
 
@@ -148,9 +155,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def mend(torn: pd.DataFrame) -> pd.DataFrame:
         held, found = b"", []
         for piece in torn.sort_values(["start", "nth"])["torn"]:
-            held += piece
-            if (record := _parse(held)) is not None:
-                found, held = found + [record] * bool(record), b""
+            records, held = _take_records(held + piece)
+            found += records
         if held:
             raise ValueError(f"{torn['file'].iloc[0]} ends within a record")
         return frame(found)[names]

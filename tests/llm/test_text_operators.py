@@ -256,6 +256,24 @@ def test_torn_members_are_joined():
     assert [r[-1] for r in warc._join_pieces(iter(pieces))] == [body, body]
 
 
+def test_no_record_is_lost_behind_a_torn_one():
+    """Two members with the magic number inside, the first torn there by the end of a byte range."""
+    pack = lambda x: (c := zlib.compressobj(0, zlib.DEFLATED, 31)).compress(x) + c.flush()
+    data = b""
+    for i in range(3):
+        body = b"a" * 20 + warc.MAGIC * (i < 2) + b"b" * 20
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nWARC-Payload-Digest: sha256:{hashlib.sha256(body).hexdigest()}\r\nContent-Length: {len(body)}\r\n\r\n"
+        data += pack(head.encode() + body + b"\r\n\r\n")
+    pieces = [("f", min(i, 1), p) for i, p in enumerate(data.split(warc.MAGIC)[1:])]
+    found = list(warc._join_pieces(iter(pieces)))
+    torn, rest = [x[-1] for x in found if len(x) == 4], b""
+    ids = [x[0] for x in found if len(x) == 7]
+    for piece in torn:
+        records, rest = warc._take_records(rest + piece)
+        ids += [r[0] for r in records]
+    assert len(torn) == 2 and sorted(ids) == [0, 1, 2] and not rest
+
+
 def test_few_calibration_texts_reject_no_clean_text():
     limits = language_id.rejection_limits({"en": (160, 3.0, 0.1), "eo": (1, 3.1, 0.0)})
     assert limits["en"] == (3.0, 0.1) and limits["eo"][1] >= 0.1
