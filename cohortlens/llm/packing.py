@@ -20,12 +20,12 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import materialise, read_documents, tokenizer_path
+from cohortlens.llm.tokens import encode_texts
 
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -38,20 +38,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """Tokenise every text and cut those over ``capacity`` tokens; the first piece is the short one."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        closing = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for at in range(0, len(batch), 64):
-                part = batch.iloc[at:at + 64]
-                texts = [t if isinstance(t, str) else "" for t in part["text"]]
-                for doc_id, encoded in zip(part["doc_id"], tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*encoded.ids, end_id], dtype="<u4")
-                    start, end, piece = 0, (len(ids) - 1) % capacity + 1, 0
-                    while start < len(ids):
-                        rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-                        start, end, piece = end, end + capacity, piece + 1
+            texts = (t if isinstance(t, str) else "" for t in batch["text"])
+            for doc_id, encoded in zip(batch["doc_id"], encode_texts(texts, tokenizer_file)):
+                ids = encoded + closing
+                n = len(ids) // 4
+                start, end, piece = 0, (n - 1) % capacity + 1, 0
+                while start < n:
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
+                    start, end, piece = end, end + capacity, piece + 1
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out

@@ -211,6 +211,7 @@ def test_packing_places_every_token_once(spark, written, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.packed_sequences(spark, written).collect():
         pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
