@@ -10,9 +10,8 @@ control token are ordinary text.
 
 from __future__ import annotations
 
-import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import islice
 from struct import pack
@@ -30,70 +29,64 @@ DROPPED = rf"[^{SPACE}]+", rf"{SHORT}|[{LOWER}]+|[{DIGITS}]|[^{LOWER}{DIGITS}]+"
 #: The vocabularies spell bytes as characters: printable ones as themselves, the others from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
-#: How many chunks a worker remembers, and how many of the first and so most common ones it keeps when it has more.
-HELD, KEPT = 600_000, 100_000
-#: Chunks longer than this are forgotten with the text.
+#: How many chunks, and words, a worker remembers, and how many of the first and so most common ones it keeps when it has more.
+HELD, KEPT = 340_000, 100_000
+#: Longer ones aren't remembered.
 LONGEST = 100
 
 
-class _Words(dict):
-    """Ids of single words, as little-endian 32-bit integers, found when first asked for."""
+def _as_bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
-    def __init__(self, model) -> None:
-        self.tokenize = model.tokenize
 
-    def __missing__(self, word: str) -> bytes:
-        ids = [t.id for t in self.tokenize(word.encode().decode("latin-1").translate(BYTES))]
-        found = pack(f"<{len(ids)}I", *ids)
-        if len(word) <= LONGEST:
-            self[word] = found
-        return found
+class _Ids(dict):
+    """Ids of pieces of text as little-endian 32-bit integers, found when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.find(piece)
+        if len(piece) <= LONGEST:
+            self[piece] = ids
+        return ids
+
+    def trim(self) -> None:
+        if len(self) > HELD:
+            for late in list(islice(self, KEPT, None)):
+                del self[late]
 
 
 class TextEncoder:
     """Encodes texts, remembering the ids of chunks it has seen."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.lower = self.tokenizer.normalizer is not None
         chunk, word = DROPPED if self.lower else SPACED
         self.cut, self.cut_words = re.compile(chunk).findall, re.compile(word).findall
         self.latin = re.compile(LATIN).fullmatch
-        self.chunks: dict[str, bytes] = {}
-        self.words = _Words(self.tokenizer.model)
-
-    def _learn(self, new: set[str]) -> None:
-        words, others = self.words, []
-        for chunk in new:
-            if self.latin(chunk):
-                parts = self.cut_words(chunk.lower() if self.lower else chunk)
-                self.chunks[chunk] = b"".join([words[w] for w in parts])
-            else:
-                others.append(chunk)
-        for chunk, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.chunks[chunk] = pack(f"<{len(encoded.ids)}I", *encoded.ids)
-
-    def _forget(self, new: set[str]) -> None:
-        for chunk in [c for c in new if len(c) > LONGEST]:
-            del self.chunks[chunk]
-        for held in (self.chunks, self.words):
-            if len(held) > HELD:
-                for late in list(islice(held, KEPT, None)):
-                    del held[late]
+        self.words, self.chunks = _Ids(self._encode_word), _Ids(self._encode_chunk)
+
+    def _encode_word(self, word: str) -> bytes:
+        if not word.isascii() or " " in word:
+            word = word.encode().decode("latin-1").translate(BYTES)
+        return _as_bytes([t.id for t in self.merge(word)])
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isprintable() or self.latin(chunk):
+            return b"".join(map(self.words.__getitem__, self.cut_words(chunk.lower() if self.lower else chunk)))
+        return _as_bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        chunks = self.cut(text)
-        new = set(chunks).difference(self.chunks)
-        if new:
-            self._learn(new)
-        ids = b"".join(map(self.chunks.__getitem__, chunks))
-        if new:
-            self._forget(new)
+        ids = b"".join(map(self.chunks.__getitem__, self.cut(text)))
+        self.chunks.trim()
+        self.words.trim()
         return ids
 
 
