@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import chart_data, cleaning, curves, insights, summaries
 from cohortlens.plans.ledger import LedgerFrames
+from cohortlens.session import new_work_dir
+from cohortlens.sources.cleaned_store import write_cleaned_store
 from cohortlens.sources.tables import read_installments
 
 
@@ -36,8 +38,12 @@ def months_on_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct parsed row with its exclusion reason, or its cohort and age."""
-    return LedgerFrames.from_dir(spark, data_dir).labelled
+    """Every distinct parsed row with its exclusion reason, or its cohort and age.
+
+    The rows are written to a cleaned and a quarantined table with their counts,
+    below the shared work folder, and read back from there.
+    """
+    return write_cleaned_store(LedgerFrames.from_dir(spark, data_dir).counted, new_work_dir(spark, "cleaned-ledger")).labelled
 
 
 def excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,21 @@
 """The whole vintage report: ledger in, eight tables out.
 
 Steps: check the ledger's required columns (nothing is written if any is
-missing); parse, deduplicate and label the ledger once and stage the
-labelled rows as Parquet inside the run folder - a written table that cuts
-the lineage, so later steps and retried tasks after a lost executor read it
-instead of re-parsing the raw ledger; write the cleaned and excluded rows;
-derive the curves and every cohort table from the staged rows; commit the
-run with its manifest.
+missing); parse, deduplicate and label the ledger once and store it below the
+shared work folder, so that later steps and retried tasks read the stored rows
+instead of parsing the raw ledger again; write the eight tables, counting rows
+on the way; put them in place of the earlier report as a whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.operators import insights, summaries
 from cohortlens.plans.ledger import LedgerFrames
 from cohortlens.session import new_work_dir
 from cohortlens.sources import report_store
+from cohortlens.sources.cleaned_store import write_cleaned_store
 from cohortlens.sources.csv_ledger import MissingColumnsError
 from cohortlens.sources.tables import read_installments
 
@@ -59,22 +57,19 @@ def check_required_columns(raw: DataFrame) -> None:
 
 
 def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFrame:
-    """Write the eight report tables as a new committed run of ``report_dir``.
+    """Replace the report in ``report_dir`` by the eight tables of the ledger ``raw``.
 
     Returns ``(table_name, row_count)`` for the written tables.
     """
     check_required_columns(raw)
-    run_dir = report_store.new_run_dir(report_dir)
-
-    staged_path = f"{run_dir}/_staging/labelled"
-    LedgerFrames(raw).labelled.write.mode("errorifexists").parquet(staged_path)
-    frames = LedgerFrames.from_labelled(spark.read.parquet(staged_path))
+    store = write_cleaned_store(LedgerFrames(raw).counted, new_work_dir(spark, "report-ledger"))
+    frames = LedgerFrames.from_labelled(store.labelled)
 
     moic = frames.moic.cache()
     cohort_frame = frames.insights.cache()
     tables = {
-        "cleaned_installments": frames.cleaned,
-        "excluded_rows": frames.excluded,
+        "cleaned_installments": store.cleaned,
+        "excluded_rows": store.excluded,
         "moic_table": moic,
         "cohort_summary": summaries.cohort_summary(moic, frames.capital),
         "executive_insights": insights.executive_insights(cohort_frame),
@@ -82,23 +77,16 @@ def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFram
         "payment_moic_matrix": frames.matrix("payment_moic"),
         "portfolio_summary": insights.portfolio_summary(cohort_frame),
     }
-    reason = F.col("exclusion_reason")
-    staged = frames.labelled
-    counts = []
-    for name, ledger_sized in REPORT_TABLES:
-        df = tables[name]
-        report_store.write_csv_table(df, f"{run_dir}/{name}", single_file=not ledger_sized,
-                                     order=REPORT_ORDER.get(name))
-        if name == "cleaned_installments":
-            n = staged.where(reason.isNull()).count()
-        elif name == "excluded_rows":
-            n = staged.where(reason.isNotNull()).count()
-        else:
-            n = df.count()
-        counts.append((name, n))
+    run_dir = report_store.new_run_dir(report_dir)
+    counts = [
+        (name, report_store.write_csv_table(tables[name], f"{run_dir}/{name}", single_file=not ledger_sized,
+                                            order=REPORT_ORDER.get(name)))
+        for name, ledger_sized in REPORT_TABLES
+    ]
     moic.unpersist()
     cohort_frame.unpersist()
-    return report_store.commit_run(spark, run_dir, counts)
+    report_store.publish_run(spark, run_dir, report_dir)
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def vintage_report(spark: SparkSession, data_dir: str) -> DataFrame:

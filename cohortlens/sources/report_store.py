@@ -1,11 +1,13 @@
-"""A report folder that is replaced as a whole or not at all.
-
-Each run writes into its own run folder below the report folder; its tables
-are written with Spark's commit protocol and a manifest table is written
-last.  A run counts only once its manifest is committed, and readers always
-take the newest committed run, so a run stopped part-way never shows
-partial or doubled tables, and a rerun replaces the whole set at once.
-Nothing is deleted: earlier runs stay until an operator removes them.
+"""A report folder that is replaced as a whole.
+
+A run writes its tables to a folder of its own beside the report folder.  Once
+all are written, the earlier report is moved aside, to a name with the time of
+its replacement, and the new folder takes its place.  So the report folder
+holds the tables of one whole run and nothing else; a stopped run leaves at most
+its own folder behind, and the next run replaces the report as usual.  Moved
+reports are kept until their owner removes them.
+
+Tables are headed CSV.  Values may hold quotes and line breaks.
 """
 
 from __future__ import annotations
@@ -15,45 +17,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-MANIFEST = "_manifest"
-RUN_PREFIX = "run-"
+from cohortlens.sources.counting import write_counted
+from cohortlens.sources.csv_records import read_quoted_csv
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _path(spark: SparkSession, path: str):
+    """The path's file system and the path, as Spark's own writers use them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def new_run_dir(report_dir: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{report_dir.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def is_committed(spark: SparkSession, run_dir: str) -> bool:
-    fs, p = _fs(spark, f"{run_dir}/{MANIFEST}/_SUCCESS")
-    return fs.exists(p)
-
-
-def committed_runs(spark: SparkSession, report_dir: str) -> list[str]:
-    """Committed run folders, oldest first."""
-    fs, root = _fs(spark, report_dir)
-    if not fs.exists(root):
-        return []
-    runs = sorted(
-        st.getPath().toString() for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith(RUN_PREFIX)
-    )
-    return [r for r in runs if is_committed(spark, r)]
+    """A folder beside the report folder for the tables of one run."""
+    return f"{report_dir.rstrip('/')}.run-{uuid.uuid4().hex[:12]}"
 
 
-def current_run(spark: SparkSession, report_dir: str) -> str | None:
-    runs = committed_runs(spark, report_dir)
-    return runs[-1] if runs else None
-
-
-def write_csv_table(df: DataFrame, path: str, single_file: bool, order: list[str] | None = None) -> None:
-    """Write one table as headed CSV.
+def write_csv_table(df: DataFrame, path: str, single_file: bool, order: list[str] | None = None) -> int:
+    """Write one table as headed CSV and return its number of rows.
 
     Cohort-sized tables go to one file, sorted by ``order`` inside it;
     ledger-sized tables keep their partitions and no order.
@@ -63,29 +43,37 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool, order: list[str
         out = df.coalesce(1)
         if order:
             out = out.sortWithinPartitions(*order)
-    (out.write.mode("errorifexists").option("header", True)
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ssXXX")
-     .csv(path))
+
+    def write(rows: DataFrame) -> None:
+        (rows.write.mode("errorifexists").option("header", True)
+         .option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+         .option("timestampFormat", "yyyy-MM-dd HH:mm:ssXXX")
+         .csv(path))
+
+    return write_counted(out, write)["rows"]
+
+
+def publish_run(spark: SparkSession, run_dir: str, report_dir: str) -> None:
+    """Make the whole tables in ``run_dir`` the report in ``report_dir``."""
+    fs, run = _path(spark, run_dir)
+    _, target = _path(spark, report_dir.rstrip("/"))
+    if fs.exists(target):
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        _, aside = _path(spark, f"{report_dir.rstrip('/')}.replaced-{stamp}-{uuid.uuid4().hex[:6]}")
+        if not fs.rename(target, aside):
+            raise OSError(f"cannot move the earlier report in {report_dir} aside")
+    if not fs.rename(run, target):
+        raise OSError(f"cannot move the new report from {run_dir} to {report_dir}")
 
 
-def commit_run(spark: SparkSession, run_dir: str, counts: list[tuple[str, int]]) -> DataFrame:
-    """Write the manifest, which makes the run the current report."""
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{MANIFEST}")
-    return manifest
+def report_tables(spark: SparkSession, report_dir: str) -> list[str]:
+    """Names of the tables in the report folder, sorted."""
+    fs, root = _path(spark, report_dir)
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []
 
 
 def read_report_table(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
-    """A table of the current report, as text columns."""
-    run = current_run(spark, report_dir)
-    if run is None:
-        raise FileNotFoundError(f"no committed report in {report_dir}")
-    return spark.read.option("header", True).csv(f"{run}/{name}")
-
-
-def read_manifest(spark: SparkSession, report_dir: str) -> DataFrame:
-    run = current_run(spark, report_dir)
-    if run is None:
-        raise FileNotFoundError(f"no committed report in {report_dir}")
-    return spark.read.parquet(f"{run}/{MANIFEST}")
+    """A table of the report, as text columns."""
+    return read_quoted_csv(spark, f"{report_dir.rstrip('/')}/{name}")

@@ -1,5 +1,5 @@
-"""The report writes eight whole tables per run; a stopped run is never current;
-a ledger missing a required column writes nothing."""
+"""The report folder holds eight whole tables after every run, also after a stopped
+one; a ledger missing a required column writes nothing."""
 
 from __future__ import annotations
 
@@ -7,33 +7,50 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.plans import core, report
 from cohortlens.sources import report_store
 from cohortlens.sources.csv_ledger import MissingColumnsError
 from cohortlens.sources.tables import read_installments
 
+# Made up for the test: a note as a collector might type it.
+NOTE = 'promised "Friday",\n  then\nMonday '
 
-def test_report_runs_replace_each_other_whole(spark, small_dir):
+
+def _tables(spark, out):
+    return {name: report_store.read_report_table(spark, out, name).count() for name in report_store.report_tables(spark, out)}
+
+
+def test_report_is_replaced_whole(spark, small_dir, monkeypatch):
     out = os.path.join(tempfile.mkdtemp(prefix="report-"), "vintage")
-    raw = read_installments(spark, small_dir)
+    raw = read_installments(spark, small_dir).withColumn("remarks", F.coalesce("remarks", F.lit(NOTE)))
     first = {r.table_name: r.row_count for r in report.run_report(spark, raw, out).collect()}
     assert list(first) == [name for name, _ in report.REPORT_TABLES]
     assert first["cleaned_installments"] == core.cleaned_installments(spark, small_dir).count()
     assert first["moic_table"] == core.moic_table(spark, small_dir).count()
     assert first["portfolio_summary"] == 6
+    assert _tables(spark, out) == first
+    notes = report_store.read_report_table(spark, out, "cleaned_installments").where(F.col("remarks") == NOTE)
+    assert notes.count() == core.cleaned_installments(spark, small_dir).where("remarks is null").count() > 0
+
+    # A run over fewer rows that is stopped before its last table leaves the report as it was.
+    fewer = raw.where("asset_id like '%7'")
+    whole, written = report_store.write_csv_table, []
+
+    def stop_at_last(df, path, **options):
+        written.append(path)
+        if len(written) == len(report.REPORT_TABLES):
+            raise InterruptedError
+        return whole(df, path, **options)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(report_store, "write_csv_table", stop_at_last)
+        report.run_report(spark, fewer, out)
+    assert _tables(spark, out) == first
 
-    # A run stopped part-way: one table written, no manifest.  It never becomes current.
-    stopped = report_store.new_run_dir(out)
-    core.moic_table(spark, small_dir).write.parquet(f"{stopped}/moic_table")
-    assert report_store.current_run(spark, out) != stopped
-
-    second_counts = report.run_report(spark, raw, out)
-    current = report_store.current_run(spark, out)
-    assert current is not None and current != stopped
-    assert {r.table_name: r.row_count for r in second_counts.collect()} == first
-    cleaned_csv = report_store.read_report_table(spark, out, "cleaned_installments")
-    assert cleaned_csv.count() == first["cleaned_installments"]
+    second = {r.table_name: r.row_count for r in report.run_report(spark, fewer, out).collect()}
+    assert _tables(spark, out) == second and second["cleaned_installments"] < first["cleaned_installments"]
     insights = report_store.read_report_table(spark, out, "executive_insights").collect()
     assert [int(r.insight_rank) for r in insights] == list(range(1, len(insights) + 1))
 
@@ -44,4 +61,4 @@ def test_missing_required_column_writes_nothing(spark, small_dir):
     with pytest.raises(MissingColumnsError) as err:
         report.run_report(spark, raw, out)
     assert err.value.missing == ["total_emi"]
-    assert not os.path.exists(out)
+    assert not os.path.exists(out) and not os.listdir(os.path.dirname(out))
