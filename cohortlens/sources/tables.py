@@ -36,6 +36,8 @@ STATUS_COLUMNS = [
 
 BRANCH_COLUMNS = ["branch_id", "branch_name", "zone", "channel", "opened_on", "closed_on"]
 
+TERM_COLUMNS = ["asset_id", "signed_on", "slot_days", "tenure_slots", "slot_amount"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -69,3 +71,8 @@ def read_asset_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selling branches."""
     return read_table(spark, data_dir, "branches", BRANCH_COLUMNS)
+
+
+def read_loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreed repayment terms, one row a loan."""
+    return read_table(spark, data_dir, "loan_terms", TERM_COLUMNS)

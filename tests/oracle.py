@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["installments", "installment_feed", "asset_status", "branches"]
+TABLES = ["installments", "installment_feed", "asset_status", "branches", "loan_terms"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
