@@ -23,6 +23,8 @@ from cohortlens.operators import (
 )
 from cohortlens.functions import clean_asset_id
 from cohortlens.plans.ledger import LedgerFrames
+from cohortlens.session import new_work_dir
+from cohortlens.sources.partitioned import store_by
 from cohortlens.sources.tables import (
     LEDGER_COLUMNS,
     read_asset_status,
@@ -223,8 +225,13 @@ def as_of_moic_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_end_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curves as of every month end from 2023-07 to the extract month."""
-    return history.month_end_snapshot_history(LedgerFrames.from_dir(spark, data_dir).cleaned, "2023-07", "2026-06")
+    """Curves as of every month end from 2023-07 to the extract month.
+
+    Each month end's snapshot is written to a folder of its own below the shared
+    work folder, and all are read back from there.
+    """
+    found = history.month_end_snapshot_history(LedgerFrames.from_dir(spark, data_dir).cleaned, "2023-07", "2026-06")
+    return store_by(found, "as_of_month", new_work_dir(spark, "snapshots"))
 
 
 # Delivery feed --------------------------------------------------------------------
@@ -234,8 +241,13 @@ def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered row validated, with cohort and age when valid."""
-    return feed.feed_validation(feed.validate_feed(_parsed_feed(spark, data_dir)))
+    """Each delivered row validated, with cohort and age when valid.
+
+    The whole rows are written below the shared work folder, invalid ones with
+    their reason to a quarantine apart from the valid ones.
+    """
+    validated = feed.validate_feed(_parsed_feed(spark, data_dir)).withColumn("quarantined", F.col("exclusion_reason").isNotNull())
+    return feed.feed_validation(store_by(validated, "quarantined", new_work_dir(spark, "validated-feed")))
 
 
 def feed_redelivery_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

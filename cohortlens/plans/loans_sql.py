@@ -6,6 +6,7 @@ payments are added up again for each.
 
 from __future__ import annotations
 
+from cohortlens.plans.analysis_sql import STATUS_CTES
 from cohortlens.plans.core_sql import ledger_ctes
 
 _LOANS = f"""WITH {ledger_ctes()},
@@ -46,3 +47,20 @@ SELECT b.month_end, a.bucket AS from_bucket, b.bucket AS to_bucket, count(*) AS
        count(*) / sum(count(*)) OVER (PARTITION BY b.month_end, a.bucket) AS share
 FROM positions a JOIN positions b ON a.asset_id = b.asset_id AND b.month_end = last_day(a.month_end + 1)
 WHERE a.bucket <> 'paid_off' GROUP BY b.month_end, a.bucket, b.bucket"""
+
+LOAN_TAPE_SQL = f"""{_POSITIONS},
+{STATUS_CTES},
+facts AS (SELECT asset_id, min(branch_id) AS branch_id, COALESCE(sum(payment_amount), 0) AS collected,
+                 CAST(max(payment_date) FILTER (WHERE payment_amount > 0) AS DATE) AS last_paid_on
+          FROM cleaned WHERE asset_id IS NOT NULL GROUP BY asset_id),
+products AS (SELECT asset_id, arg_max(product, (status_at, recorded_at, product)) AS product
+             FROM asset_status WHERE product IS NOT NULL GROUP BY asset_id),
+tape AS (
+  SELECT a.asset_id, a.cohort, CAST(a.total_advance AS DOUBLE) AS total_advance, f.branch_id, b.zone, b.channel, p.product, a.status,
+         CAST(f.collected AS DOUBLE) AS collected, CAST(f.collected AS DOUBLE) / CAST(a.total_advance AS DOUBLE) AS asset_moic, last_paid_on,
+         CAST(l.signed_on + l.tenure_slots * l.slot_days AS DATE) AS maturity, CAST(greatest(o.outstanding, 0) AS DOUBLE) AS outstanding,
+         CAST(CASE WHEN o.outstanding <= 0 THEN 0 ELSE greatest(o.days_late, 0) END AS INTEGER) AS days_past_due
+  FROM assets_status a JOIN facts f ON a.asset_id = f.asset_id LEFT JOIN branches b ON f.branch_id = b.branch_id
+  LEFT JOIN products p ON a.asset_id = p.asset_id LEFT JOIN loan_terms l ON a.asset_id = l.asset_id
+  LEFT JOIN positions o ON a.asset_id = o.asset_id AND o.month_end = DATE '2026-06-30')
+SELECT *, zone IS NULL OR status IS NULL OR status = 'missing' OR maturity IS NULL AS incomplete FROM tape"""

@@ -77,3 +77,19 @@ def report_tables(spark: SparkSession, report_dir: str) -> list[str]:
 def read_report_table(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
     """A table of the report, as text columns."""
     return read_quoted_csv(spark, f"{report_dir.rstrip('/')}/{name}")
+
+
+class MissingTablesError(FileNotFoundError):
+    """Raised when a report lacks tables; lists all of them."""
+
+    def __init__(self, folder: str, missing: list[str]) -> None:
+        self.missing = missing
+        super().__init__(f"no published tables in {folder} for: {', '.join(missing)}")
+
+
+def find_published(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
+    """Paths of published tables in any folder, each a folder or file ``<name>`` or ``<name>.csv``."""
+    present = {name.removesuffix(".csv"): f"{folder.rstrip('/')}/{name}" for name in report_tables(spark, folder)}
+    if missing := [name for name in names if name not in present]:
+        raise MissingTablesError(folder, missing)
+    return {name: present[name] for name in names}

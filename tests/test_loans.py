@@ -9,12 +9,14 @@ import pytest
 
 from cohortlens.operators import arrears, returns
 from cohortlens.plans import core, loans, loans_sql
+from cohortlens.session import new_work_dir
 from tests.oracle import assert_same_rows, duck_connection
 
 PAIRS = {
     "slot_settlement": loans_sql.SLOT_SETTLEMENT_SQL,
     "portfolio_at_risk": loans_sql.PORTFOLIO_AT_RISK_SQL,
     "arrears_roll_rates": loans_sql.ARREARS_ROLL_RATES_SQL,
+    "loan_tape": loans_sql.LOAN_TAPE_SQL,
 }
 
 
@@ -78,3 +80,15 @@ def test_rate_of_return_solves_for_the_advance(spark, small_dir):
             total = sum(x for _, x in cells)
             assert (r.monthly_irr > 0) == (total > r.advance) and (r.monthly_irr == 0) == (total == r.advance)
             assert r.annual_irr == pytest.approx((1 + r.monthly_irr) ** 12 - 1)
+
+
+def test_tape_is_replaced_whole_and_adds_up(spark, small_dir):
+    folder = new_work_dir(spark, "tape-test")
+    for _ in range(2):
+        loans.write_loan_tape(spark, small_dir, folder)
+    assert sorted(os.listdir(folder)) == ["control_totals", "incomplete", "loans"]
+    totals = {r.cohort: (r.loans, r.total_advance) for r in spark.read.parquet(f"{folder}/control_totals").collect()}
+    assert totals == {r.cohort: (r.asset_count, r.cohort_total_advance) for r in core.cohort_capital(spark, small_dir).collect()}
+    tape = spark.read.parquet(f"{folder}/loans")
+    apart = spark.read.parquet(f"{folder}/incomplete")
+    assert apart.count() == tape.where("zone is null or status is null or status = 'missing' or maturity is null").count() > 0
