@@ -210,6 +210,20 @@ class SignatureTree:
         return found
 
 
+def _possible(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) that set sizes and bitmaps don't rule out, so that only their texts need to travel.
+
+    Bits that one set lacks are shingles it lacks; similar sets share at least
+    PERCENT / (100 + PERCENT) of their total size.
+    """
+    ones = F.aggregate("bits", F.lit(0), lambda n, x: n + F.bit_count(x))
+    facts = described.select("doc_id", "n", "bits", (F.col("n") - ones).alias("spare"))
+    a, b = (facts.toDF(side, *[f"{side}_{c}" for c in facts.columns[1:]]) for side in "ab")
+    both = F.aggregate(F.zip_with("a_bits", "b_bits", lambda p, q: F.bit_count(p.bitwiseAND(q))), F.lit(0), lambda n, k: n + k)
+    most = F.least("a_spare", "b_spare") + both
+    return pairs.join(a, "a").join(b, "b").where((100 + PERCENT) * most >= PERCENT * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``docs`` that are similar.
 
@@ -370,7 +384,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     blocks = blocks.groupBy("m", "x1", "x2").agg(F.min("s").alias("s"), F.min("head").alias("head")).select("s", "head")
     members = materialise(shared.join(blocks, "s"), "blocks")
     pairs = members.where("head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialise(_verified(pairs, docs), "links")
+    links = materialise(_verified(materialise(_possible(pairs, described), "pairs"), docs), "links")
 
     members = members.select(F.col("s").alias("block"), "doc_id").join(described.select("doc_id", "n", "bits"), "doc_id")
     found = connected_components(_join_blocks(members, links, docs))
