@@ -302,3 +302,13 @@ def test_empty_tables(spark):
     assert language_id.predict(none, language_id.fit(none)).count() == 0
     vectors = spark.createDataFrame([], "id long, vector array<double>")
     assert top_k.top_k(vectors, vectors).count() == 0
+
+
+def test_common_footer_address_reveals_no_rare_word(spark):
+    """Half of the texts end in one made-up address; only its owner's name, which always stands there, may go."""
+    texts = [f"report {i} about glimmerfen{i // 2} and more plain words here" + (
+        " Write to Ottokar Blanz ottokar@footer.example" if i % 4 < 2 else "") for i in range(300)]
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in clean.items():
+        assert f"glimmerfen{i // 2} and more plain words here" in text
+        assert "footer.example" not in text and "Ottokar" not in text and "Blanz" not in text
