@@ -120,8 +120,42 @@ def _bitmap(s: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _parities(s: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit, with at least as many bits as shingles.
+
+    Two sets differ in at least as many shingles as their parities do in bits.
+    That stays sharp for long texts, which fill a bitmap of fixed size.
+    """
+    width = max(BITMAP_BYTES * 8, 1 << (len(s) - 1).bit_length() if len(s) else 0)
+    return np.packbits(np.bincount((s & np.uint64(width - 1)).astype("int64"), minlength=width) & 1).view("uint64")
+
+
+def _folded(odd: np.ndarray, words: int) -> np.ndarray:
+    """Parities, one set a row, over a smaller power of two of ``words``."""
+    return np.bitwise_xor.reduce(odd.reshape(len(odd), -1, words), axis=1)
+
+
+def _may_be_similar(a: tuple[np.ndarray, list], b: tuple[np.ndarray, list]) -> np.ndarray:
+    """Which of the sets ``a`` and ``b``, each given as (sizes, parities), size and parities don't rule out."""
+    (n, odd_a), (m, odd_b) = a, b
+    total = n[:, None] + m
+    may = 100 * np.minimum(n[:, None], m) >= PERCENT * np.maximum(n[:, None], m)
+    width_a, width_b = (np.array([len(x) for x in odd]) for odd in (odd_a, odd_b))
+    for u in np.unique(width_a):
+        for v in np.unique(width_b):
+            i, j, words = np.flatnonzero(width_a == u), np.flatnonzero(width_b == v), min(u, v)
+            if not may[np.ix_(i, j)].any():
+                continue
+            x, y = _folded(np.stack([odd_a[k] for k in i]), words), _folded(np.stack([odd_b[k] for k in j]), words)
+            differ = np.zeros((len(i), len(j)), "int64")
+            for at in range(0, words, 64):
+                differ += np.bitwise_count(x[:, None, at:at + 64] ^ y[None, :, at:at + 64]).sum(2, dtype="int64")
+            may[np.ix_(i, j)] &= (100 + PERCENT) * differ <= (100 - PERCENT) * total[np.ix_(i, j)]
+    return may
+
+
 def describe(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """For each document: set size, a 128-bit fingerprint and a bitmap of the set, and its first shingles in the order."""
+    """For each document: set size, a 128-bit fingerprint, a bitmap and parities of the set, and its first shingles in the order."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,21 +163,22 @@ def describe(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                sizes, k1, k2, bits, firsts = [], [], [], [], []
+                sizes, k1, k2, bits, odd, firsts = [], [], [], [], [], []
                 for text in batch.column(1).to_pylist():
                     s = shingles(text)
                     sizes.append(len(s))
                     k1.append(s.sum(dtype="uint64"))
                     k2.append(_mix(s).sum(dtype="uint64"))
                     bits.append(np.packbits(_bitmap(s)).view("uint64"))
+                    odd.append(_parities(s))
                     if len(last) and len(s):
                         late = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
                         s = np.concatenate([s[~late], s[late]])
                     firsts.append(s[:len(s) - -(-len(s) * PERCENT // 100) + 1] if len(s) else s)
                 number = lambda x: pa.array(np.array(x, "uint64").view("int64"))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), number(k1), number(k2), _lists(bits), _lists(firsts)], ["doc_id", "n", "k1", "k2", "bits", "firsts"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), number(k1), number(k2), _lists(bits), _lists(odd), _lists(firsts)], ["doc_id", "n", "k1", "k2", "bits", "odd", "firsts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, k1 long, k2 long, bits array<long>, firsts array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, k1 long, k2 long, bits array<long>, odd array<long>, firsts array<long>")
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -211,17 +246,18 @@ class SignatureTree:
 
 
 def _possible(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """The pairs (a, b) that set sizes and bitmaps don't rule out, so that only their texts need to travel.
+    """The pairs (a, b) that set sizes and parities don't rule out, so that only their texts need to travel."""
+    a, b = (described.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("odd").alias(f"{side}_odd")) for side in "ab")
+    pairs = pairs.join(a, "a").join(b, "b").where(100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n"))
 
-    Bits that one set lacks are shingles it lacks; similar sets share at least
-    PERCENT / (100 + PERCENT) of their total size.
-    """
-    ones = F.aggregate("bits", F.lit(0), lambda n, x: n + F.bit_count(x))
-    facts = described.select("doc_id", "n", "bits", (F.col("n") - ones).alias("spare"))
-    a, b = (facts.toDF(side, *[f"{side}_{c}" for c in facts.columns[1:]]) for side in "ab")
-    both = F.aggregate(F.zip_with("a_bits", "b_bits", lambda p, q: F.bit_count(p.bitwiseAND(q))), F.lit(0), lambda n, k: n + k)
-    most = F.least("a_spare", "b_spare") + both
-    return pairs.join(a, "a").join(b, "b").where((100 + PERCENT) * most >= PERCENT * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(c).to_numpy() for c in ("a_n", "b_n"))
+            odd = [[x.values.to_numpy().view("uint64") for x in batch.column(c)] for c in ("a_odd", "b_odd")]
+            may = [_may_be_similar((n[i:i + 1], odd[0][i:i + 1]), (m[i:i + 1], odd[1][i:i + 1]))[0, 0] for i in range(len(batch))]
+            yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
+
+    return pairs.mapInArrow(run, "a long, b long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -296,29 +332,25 @@ def _node_pairs(members: DataFrame, bits: int) -> DataFrame:
 def _compared(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that join the similar members of each pair of leaves (block, a, b).
 
-    Bitmaps tell which members may have a partner; only their texts travel.
+    Sizes and parities tell which members may have a partner; only their texts travel.
     """
-    one = F.struct("doc_id", "label", "n", "bits")
+    one = F.struct("doc_id", "label", "n", "odd")
     leaves = members.groupBy("block", F.shiftright("place", LEAF_BITS).alias("leaf")).agg(F.collect_list(one).alias("m"))
     x, y = (leaves.select("block", F.col("leaf").alias(side), F.col("m").alias(f"m_{side}")) for side in "ab")
     rows = pairs.join(x, ["block", "a"]).join(y, ["block", "b"]).select("m_a", F.when(F.col("a") != F.col("b"), F.col("m_b")).alias("m_b"))
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read(column: pa.Array, i: int) -> tuple[np.ndarray, ...]:
+        def read(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, tuple]:
             m = column[i].values
-            bits = m.field("bits").flatten().to_numpy().reshape(len(m), -1)
             ids, label, n = (m.field(c).to_numpy() for c in ("doc_id", "label", "n"))
-            return ids, label, n, np.unpackbits(np.ascontiguousarray(bits).view("uint8"), axis=1).astype("float32")
+            return ids, label, (n, [x.values.to_numpy().view("uint64") for x in m.field("odd")])
 
         for batch in batches:
             found = []
             for i in range(len(batch)):
                 a = read(batch.column(0), i)
                 b = read(batch.column(1), i) if batch.column(1)[i].is_valid else a
-                common, total = a[3] @ b[3].T, a[2][:, None] + b[2]
-                # Similar sets share PERCENT / (100 + PERCENT) of their total size; bits that one lacks are shingles it lacks.
-                most = np.minimum((a[2] - a[3].sum(1))[:, None], b[2] - b[3].sum(1)) + common
-                may = (a[1][:, None] != b[1]) & ((100 + PERCENT) * most >= PERCENT * total)
+                may = (a[1][:, None] != b[1]) & _may_be_similar(a[2], b[2])
                 some = {*zip(a[0][may.any(1)].tolist(), a[1][may.any(1)].tolist()), *zip(b[0][may.any(0)].tolist(), b[1][may.any(0)].tolist())}
                 if some:
                     found.append([{"doc_id": d, "label": c} for d, c in sorted(some)])
@@ -348,7 +380,7 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _join_blocks(members: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
-    """``links`` and those that are missing within blocks (block, doc_id, n, bits)."""
+    """``links`` and those that are missing within blocks (block, doc_id, n, bits, odd)."""
     members, bits = _placed(_labelled(members, links))
     leaf = F.shiftright("place", LEAF_BITS)
     leaves = members.select("block", leaf.alias("a")).distinct()
@@ -386,7 +418,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     pairs = members.where("head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = materialise(_verified(materialise(_possible(pairs, described), "pairs"), docs), "links")
 
-    members = members.select(F.col("s").alias("block"), "doc_id").join(described.select("doc_id", "n", "bits"), "doc_id")
+    members = members.select(F.col("s").alias("block"), "doc_id").join(described.select("doc_id", "n", "bits", "odd"), "doc_id")
     found = connected_components(_join_blocks(members, links, docs))
     return classes.join(found, classes["class_id"] == found["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
