@@ -337,7 +337,9 @@ def _compared(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFram
     one = F.struct("doc_id", "label", "n", "odd")
     leaves = members.groupBy("block", F.shiftright("place", LEAF_BITS).alias("leaf")).agg(F.collect_list(one).alias("m"))
     x, y = (leaves.select("block", F.col("leaf").alias(side), F.col("m").alias(f"m_{side}")) for side in "ab")
-    rows = pairs.join(x, ["block", "a"]).join(y, ["block", "b"]).select("m_a", F.when(F.col("a") != F.col("b"), F.col("m_b")).alias("m_b"))
+    # Most blocks are one leaf, which is compared with itself where it stands.
+    own = pairs.where("a = b").join(x, ["block", "a"]).select("m_a", F.lit(None).cast(y.schema["m_b"].dataType).alias("m_b"))
+    rows = own.unionByName(pairs.where("a <> b").join(x, ["block", "a"]).join(y, ["block", "b"]).select("m_a", "m_b"))
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, tuple]:
@@ -358,7 +360,8 @@ def _compared(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFram
 
     groups = rows.mapInArrow(partners, "some array<struct<doc_id:long,label:long>>").distinct()
     each = groups.select(F.xxhash64("some").alias("g"), F.explode("some").alias("d")).select("g", "d.*")
-    each = each.join(docs.select("doc_id", "text"), "doc_id").select("g", "doc_id", "label", "text")
+    # Written first, so that Spark knows its size and needs no shuffle of all texts to find a few.
+    each = materialise(each, "compared").join(docs.select("doc_id", "text"), "doc_id").select("g", "doc_id", "label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler()
@@ -379,20 +382,25 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(apart, "block")
 
 
-def _join_blocks(members: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
-    """``links`` and those that are missing within blocks (block, doc_id, n, bits, odd)."""
+def _join_blocks(members: DataFrame, links: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """``links`` and those that are missing within blocks (block, doc_id, n).
+
+    Bitmaps and parities join the members that are compared, after all sorting.
+    """
+    signed = lambda rows, column: rows.join(described.select("doc_id", "n", column), ["doc_id", "n"])
     members, bits = _placed(_labelled(members, links))
     leaf = F.shiftright("place", LEAF_BITS)
     leaves = members.select("block", leaf.alias("a")).distinct()
     after = leaves.select("block", F.col("a").alias("b"))
     near = leaves.select("block", "a", F.explode(F.array(F.col("a"), F.col("a") + 1)).alias("b")).join(after, ["block", "b"])
-    links = materialise(links.unionByName(_compared(near, members, docs)), "links")
+    links = materialise(links.unionByName(_compared(near, signed(members, "odd"), docs)), "links")
 
     wide = members.groupBy("block").agg((F.max(leaf) - F.min(leaf)).alias("width")).where("width > 1").select("block")
     members = materialise(_labelled(members.drop("component", "label").join(wide, "block"), links), "wide")
     if members.isEmpty():
         return links
-    return links.unionByName(_compared(_node_pairs(members, bits).where("b > a + 1"), members, docs))
+    far = _node_pairs(materialise(signed(members, "bits"), "bitmaps"), bits).where("b > a + 1")
+    return links.unionByName(_compared(far, signed(members, "odd"), docs))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -418,8 +426,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     pairs = members.where("head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = materialise(_verified(materialise(_possible(pairs, described), "pairs"), docs), "links")
 
-    members = members.select(F.col("s").alias("block"), "doc_id").join(described.select("doc_id", "n", "bits", "odd"), "doc_id")
-    found = connected_components(_join_blocks(members, links, docs))
+    members = members.select(F.col("s").alias("block"), "doc_id").join(described.select("doc_id", "n"), "doc_id").distinct()
+    found = connected_components(_join_blocks(members, links, docs, described))
     return classes.join(found, classes["class_id"] == found["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
 

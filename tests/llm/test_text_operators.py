@@ -163,6 +163,24 @@ def test_chains_of_near_copies_stay_joined(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_components(rows).collect()} == want
 
 
+def test_parities_never_rule_out_similar_sets():
+    """Sets of very different sizes, some of them changed just as much as similarity allows."""
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 2, 9, 60, 900, 1020, 1030, 2040, 2100, 9000):
+        base = np.unique(rng.integers(0, 2**63, size).astype("uint64"))
+        sets += [base, base[: -(-len(base) * 4 // 5)], base[: len(base) // 2]]
+        sets.append(np.unique(np.concatenate([base, rng.integers(0, 2**63, size // 4).astype("uint64")])))
+    sets = [s for s in sets if len(s)]
+    side = np.array([len(s) for s in sets]), [near_duplicates._parities(s) for s in sets]
+    may = near_duplicates._may_be_similar(side, side)
+    are = np.array([[near_duplicates.similar(a, b) for b in sets] for a in sets])
+    assert are.sum() > len(sets) and not (are & ~may).any()
+    unlike = [np.unique(rng.integers(0, 2**63, 9000).astype("uint64")) for _ in range(4)]
+    side = np.array([len(s) for s in unlike]), [near_duplicates._parities(s) for s in unlike]
+    assert (near_duplicates._may_be_similar(side, side) == np.eye(4, dtype=bool)).all()
+
+
 def test_large_blocks_are_compared_in_bounded_groups(spark, monkeypatch):
     """A large group of near copies, and strangers that share a passage with it and are similar only among themselves."""
     words = [f"w{i}" for i in range(100)]
