@@ -54,7 +54,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str, marker: str) -> list[str]:
+def committed_folders(spark: SparkSession, folder: str, prefix: str, marker: str) -> list[str]:
+    """Folders ``<prefix>..-<number>-..`` below ``folder`` that hold ``marker``, by number."""
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
@@ -79,7 +80,7 @@ class LedgerStore:
     # Reading ---------------------------------------------------------------
 
     def batches(self) -> list[str]:
-        return _committed(self.spark, f"{self.root}/batches", "batch-", "applied/_SUCCESS")
+        return committed_folders(self.spark, f"{self.root}/batches", "batch-", "applied/_SUCCESS")
 
     def rows(self, months: list[str] | None = None) -> DataFrame:
         """Stored labelled rows, optionally only those of some payment months."""
@@ -103,7 +104,7 @@ class LedgerStore:
         return self.spark.read.parquet(*paths)
 
     def register_versions(self) -> list[str]:
-        return _committed(self.spark, f"{self.root}/register", "v-", "_SUCCESS")
+        return committed_folders(self.spark, f"{self.root}/register", "v-", "_SUCCESS")
 
     def register(self) -> DataFrame:
         versions = self.register_versions()
