@@ -269,7 +269,9 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
     heads = pairs.select("a", F.col("a").alias("b"), "part").distinct()
     texts = docs.select(F.col("doc_id").alias("b"), "text")
-    rows = pairs.unionByName(heads).join(texts, "b").select("a", "part", "b", "text")
+    # Written first, so that Spark knows its size and needs no shuffle of all texts to find a few.
+    wanted = materialise(pairs.unionByName(heads), "wanted")
+    rows = wanted.join(texts, "b").select("a", "part", "b", "text")
     rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
