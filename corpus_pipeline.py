@@ -25,11 +25,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    docs = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = near_duplicates.near_duplicate_components(docs.select(F.col("_row").alias("doc_id"), "text"))
-    groups = docs.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
-    return docs.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    rows = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    found = near_duplicates.near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    groups = rows.select("row", "doc.doc_id").join(found.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
