@@ -38,8 +38,8 @@ WORDS, PERCENT = 5, 80
 #: Documents, on average, whose shingles tell which are common.
 ORDER_SAMPLE = 5000
 BITMAP_BYTES = 128
-#: Partners of one document are compared in up to so many tasks.
-PARTS = 64
+#: About so many partners of one document are compared in one group.
+PARTNERS = 500
 #: Powers of two: the most members of a leaf, and the most children of a node.
 LEAF_BITS, NODE_BITS = 5, 6
 
@@ -263,10 +263,11 @@ def _possible(pairs: DataFrame, described: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``docs`` that are similar.
 
-    Each text travels once for every pair, and a's text once for every part of
+    Each text travels once for every pair, and a's text once for every group of
     its partners, so that many partners of one document spread over tasks.
     """
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts")).where("parts > 1")
+    pairs = pairs.join(many, "a", "left").select("a", "b", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).alias("part"))
     heads = pairs.select("a", F.col("a").alias("b"), "part").distinct()
     texts = docs.select(F.col("doc_id").alias("b"), "text")
     # Written first, so that Spark knows its size and needs no shuffle of all texts to find a few.
