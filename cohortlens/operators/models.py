@@ -118,8 +118,9 @@ def collection_forecast(features: DataFrame, register: DataFrame, latest_status:
     """Expected total collections per asset at the end of its tenure.
 
     Remaining scheduled slots are valued at the installment implied by the
-    EMI total and tenure, times the share the asset has paid so far (capped
-    at 1.5); loans closed, written off or repossessed expect nothing more.
+    EMI total and tenure, times the share the asset has paid so far, but never
+    beyond what it still owes, so a loan paid ahead of time expects only the
+    rest; loans closed, written off or repossessed expect nothing more.
     """
     reg = register.select("asset_id", F.col("total_emi").cast("double").alias("total_emi"))
     st = latest_status.select("asset_id", "status")
@@ -128,10 +129,11 @@ def collection_forecast(features: DataFrame, register: DataFrame, latest_status:
     per_slot = F.when(tenure > 0, F.col("total_emi") / tenure)
     due_value = per_slot * F.col("slots")
     collected = F.col("collected")
-    pay_rate = F.least(F.coalesce(F.try_divide(collected, due_value), F.lit(0.0)), F.lit(1.5))
+    pay_rate = F.coalesce(F.try_divide(collected, due_value), F.lit(0.0))
+    owed = F.greatest(F.col("total_emi") - collected, F.lit(0.0))
     remaining = F.greatest(tenure - F.col("slots"), F.lit(0.0))
     finished = F.coalesce(F.col("status").isin("closed", "written_off", "repossessed"), F.lit(False))
-    expected = F.when(finished | per_slot.isNull(), F.lit(0.0)).otherwise(remaining * per_slot * pay_rate)
+    expected = F.when(finished | per_slot.isNull(), F.lit(0.0)).otherwise(F.least(remaining * per_slot * pay_rate, owed))
     return df.select(
         "asset_id", "cohort", "status",
         collected.alias("collected_to_date"),
