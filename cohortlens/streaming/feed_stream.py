@@ -33,6 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions import normalise_status
 from cohortlens.operators import cleaning
+from cohortlens.operators.feed import utc_date
 from cohortlens.sources.tables import LEDGER_COLUMNS
 
 FIRST_DELIVERY_SCHEMA = (
@@ -172,7 +173,7 @@ def weekly_collections_stream(firsts_stream: DataFrame, lateness_days: int = 14)
     """
     paid = firsts_stream.where(F.col("exclusion_reason").isNull() & (F.col("payment_amount") > 0))
     start = F.to_date(F.date_trunc("week", "payment_date"))
-    in_time = F.to_date("received_at") < F.date_add(start, 7 + lateness_days)
+    in_time = utc_date(F.col("received_at")) < F.date_add(start, 7 + lateness_days)
     return paid.where(F.coalesce(in_time, F.lit(True))).groupBy(start.alias("week_start")).agg(
         F.sum("payment_amount").cast("double").alias("collections"), F.count(F.lit(1)).alias("payments")
     ).select("week_start", F.date_add("week_start", 6).alias("week_end"), "collections", "payments")
