@@ -113,3 +113,12 @@ def test_weekly_collections_close_after_the_allowance_in_any_batches(spark):
         log = feed_stream.run_update_aggregate(spark, weekly, work, name)
         got = feed_stream.read_upsert_log(spark, log, ["week_start"]).orderBy("week_start").collect()
         assert [(str(r["week_start"]), str(r["week_end"]), r["collections"]) for r in got] == [("2026-06-29", "2026-07-05", 5.0), ("2029-12-31", "2030-01-06", 1.0)]
+
+
+def test_a_replayed_batch_is_written_once(spark):
+    """Made-up rows: a restarted stream hands over its last batch again."""
+    folder = tempfile.mkdtemp(prefix="once-")
+    write = feed_stream._once_writer(folder)
+    for batch_id in (0, 0, 1):
+        write(spark.range(3), batch_id)
+    assert spark.read.parquet(f"{folder}/batch-*").count() == 6
