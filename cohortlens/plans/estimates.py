@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import assets, estimates, models, servicing
 from cohortlens.plans.ledger import LedgerFrames
+from cohortlens.session import stored
 from cohortlens.sources.tables import read_asset_status
 
 # Cut-off of the ledger extract: features and forecasts use rows up to it.
@@ -46,7 +47,7 @@ def bootstrap_moic_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of cohorts with similar cumulative MOIC curves."""
     frames = LedgerFrames.from_dir(spark, data_dir)
-    return models.curve_shape_clusters(frames.moic, max_mob=frames.max_mob)
+    return models.curve_shape_clusters(stored(frames.moic, "curves"), max_mob=frames.max_mob)
 
 
 def _features(spark: SparkSession, data_dir: str) -> tuple[LedgerFrames, DataFrame, DataFrame]:
