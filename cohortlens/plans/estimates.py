@@ -61,7 +61,7 @@ def _features(spark: SparkSession, data_dir: str) -> tuple[LedgerFrames, DataFra
 def writeoff_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write-off risk scores for held-out assets from a model trained on the rest."""
     _, features, latest = _features(spark, data_dir)
-    return models.writeoff_risk_scores(features, models.writeoff_labels(latest))
+    return models.writeoff_risk_scores(stored(features, "features"), stored(models.writeoff_labels(latest), "labels"))
 
 
 def asset_collection_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
