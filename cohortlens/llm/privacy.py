@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are protected entities.
 A word that occurs with an entity in several different documents, and hardly
 anywhere else in the corpus, reveals the entity even when that is masked.
-Capitalised words of the whole document count, and any words right before the
-entity; they are then removed wherever they stand in a document with the entity.
+All words of the whole document count, wherever they stand and however they are
+written; they are then removed wherever they stand in a document with the entity.
 Disclosure is the pointwise mutual information of word and entity as a share
 of the entity's own information: 1 means that the word identifies it.  Words
 at or above the threshold are removed, and entities become their kind.
@@ -28,20 +28,18 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Code points before an entity whose words may reveal it in lower case too, and the share of its information that they may give.
-CONTEXT, DISCLOSURE = 48, 0.95
-TERM = r"(?<=\s)\p{L}[\p{L}'-]{2,}(?=[\s,;:]|$)"
-NAME = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]{2,}+"
-_FOUND = "struct<pos:int,spans:array<struct<start:int,end:int,value:string,before:string>>>"
+#: The share of an entity's information that a word may give.
+DISCLOSURE = 0.95
+TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}'-]{2,}+"
+_FOUND = "struct<pos:int,spans:array<struct<start:int,end:int,value:string>>>"
 
 
-def _locate(text: Column, pattern: str | Column, context: int = 0) -> Column:
+def _locate(text: Column, pattern: str | Column) -> Column:
     """All matches with their positions, from the texts of the matches and of the gaps between them."""
     def add(found: Column, x: Column) -> Column:
         start = found["pos"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        before = F.right(x["gap"], F.lit(context)) if context else F.lit("")
-        one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
+        one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("pos"), F.concat(found["spans"], F.array(one)).alias("spans")).cast(_FOUND)
 
     pattern = F.lit(pattern)
@@ -71,7 +69,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _entities(text: Column, kind: str) -> Column:
-    return F.filter(_locate(text, PATTERNS[kind], CONTEXT), lambda s: _valid(kind, s["value"]))
+    return F.filter(_locate(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
 
 
 def _marked(spans: Column | str, mark: str) -> Column:
@@ -79,7 +77,7 @@ def _marked(spans: Column | str, mark: str) -> Column:
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, ``_row``, and the entities of each kind with the text before them, ``_found``."""
+    """``docs`` with a key for each row, ``_row``, and the entities of each kind, ``_found``."""
     text = F.coalesce("text", F.lit(""))
     found = F.struct(*[_entities(text, k).alias(k) for k in PATTERNS])
     return materialise(docs.select("*", F.monotonically_increasing_id().alias("_row"), found.alias("_found")), "entities")
@@ -98,9 +96,8 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE) -> DataFra
     one such coincidence must be expected.
     """
     entities = F.array_distinct(F.transform(_all(), lambda e: F.xxhash64(e["value"])))
-    names = F.regexp_extract_all(F.regexp_replace("text", PATTERNS["email"], " "), F.lit(NAME), F.lit(0))
-    before = F.flatten(F.transform(_all(), lambda e: F.regexp_extract_all(e["before"], F.lit(TERM), F.lit(0))))
-    terms = F.array_distinct(F.transform(F.concat(names, before), F.lower))
+    terms = F.regexp_extract_all(F.lower(F.regexp_replace("text", PATTERNS["email"], " ")), F.lit(TERM), F.lit(0))
+    terms = F.array_distinct(terms)
     words = F.array_distinct(F.split(F.translate(F.lower("text"), ",;:.!?()[]<>\"", " " * 13), r"\s+"))
     some = found.where(F.size(_all()) > 0)
 
@@ -133,7 +130,7 @@ def _term_spans() -> Column:
     """Where the words of ``_terms`` stand outside entities."""
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     inside = lambda t: F.exists(_all(), lambda e: (t["start"] < e["end"]) & (t["end"] > e["start"]))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return F.when(F.col("_terms").isNull(), none).otherwise(F.filter(_locate(F.col("text"), pattern), lambda t: ~inside(t)))
 
 

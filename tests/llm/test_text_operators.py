@@ -84,10 +84,18 @@ def test_revealing_terms_go_and_other_text_stays(spark):
     rows = [(i, f"Line {i} of text, ask Quillfeather {'at' * (i % 3 + 1)} q@mail.example today") for i in range(3)]
     rows += [(i, f"ordinary words number {i}") for i in range(3, 60)] + [(60, None)]
     got = {r["doc_id"]: r["text"] for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert all("Quillfeather" not in got[i] and "q@mail.example" not in got[i] and "<email> today" in got[i] for i in range(3))
+    assert all(got[i] == f" {i} of ,   {'at' * (i % 3 + 1)} <email> " for i in range(3))
     assert all(got[i] == t for i, t in rows[3:])
 
 
+def test_lower_case_words_far_from_the_entity_go(spark):
+    """A made-up nickname in lower case, long before the address."""
+    rows = [(i, f"ask glimmerquill about number {i}. " + "plain words " * 9 + "q@mail.example") for i in range(4)]
+    rows += [(i, f"ask about plain words, number {i}") for i in range(4, 90)]
+    got = [r["text"] for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == [t.replace("glimmerquill", "").replace("q@mail.example", "<email>") for _, t in rows]
+
+
 def test_names_go_wherever_they_stand(spark):
     """The same footer under many texts, with a name that also stands after the address and elsewhere."""
     rows = [(i, f"Jane Quill wrote number {i}. " + "plain words " * 9 + "Questions? Write to Quill: q@mail.example (Jane Quill)") for i in range(4)]
