@@ -11,9 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import cleaning, curves, insights, summaries
 from cohortlens.operators.sharing import shared
+from cohortlens.session import stored
 from cohortlens.sources.tables import read_installments
 
 
@@ -78,6 +80,16 @@ class LedgerFrames:
         dense = curves.dense_collections(self.cells)
         return shared(curves.curve_metrics(dense, self.capital).select(*curves.MOIC_COLUMNS))
 
+    def with_stored_curves(self) -> LedgerFrames:
+        """The same ledger with its curves and capital computed once and stored, for jobs that run several actions."""
+        capital = self.capital.select("cohort", F.struct("*").alias("capital"))
+        curves_of = self.moic.groupBy("cohort").agg(F.collect_list(F.struct(*curves.MOIC_COLUMNS)).alias("curve"))
+        cohorts = stored(capital.join(curves_of, "cohort", "full"), "curves")
+        frames = LedgerFrames(self.raw, self.max_mob)
+        frames.__dict__["capital"] = cohorts.where(F.col("capital").isNotNull()).select("capital.*")
+        frames.__dict__["moic"] = cohorts.select(F.inline("curve"))
+        return frames
+
     def matrix(self, value: str) -> DataFrame:
         """Cohort x age matrix of ``value`` up to the ledger's age limit."""
         return summaries.moic_matrix(self.moic, value, self.max_mob)

@@ -17,7 +17,8 @@ KEYS = {"cohort_summary": "cohort", "executive_insights": "cohort", "portfolio_s
 
 
 def checked_tables(frames: LedgerFrames) -> dict[str, DataFrame]:
-    """The checked tables, computed from a ledger."""
+    """The checked tables, computed from a ledger that is read once for all of them."""
+    frames = frames.with_stored_curves()
     return {"cohort_summary": frames.summary, "executive_insights": insights.executive_insights(frames.insights),
             "portfolio_summary": insights.portfolio_summary(frames.insights)}
 

@@ -8,7 +8,9 @@ import tempfile
 import pytest
 
 from cohortlens.operators.report_check import differing_figures
+from cohortlens.plans.ledger import LedgerFrames
 from cohortlens.sources.report_store import MissingTablesError, find_published
+from tests.oracle import assert_same_rows_frames
 
 
 def test_only_differing_figures_are_listed(spark):
@@ -32,3 +34,10 @@ def test_missing_tables_are_named(spark):
     with pytest.raises(MissingTablesError) as err:
         find_published(spark, folder, ["one", "three", "four"])
     assert err.value.missing == ["three", "four"]
+
+
+def test_stored_curves_equal_the_ledgers_own(spark, odd_dir):
+    frames = LedgerFrames.from_dir(spark, odd_dir)
+    kept = frames.with_stored_curves()
+    assert_same_rows_frames(kept.capital, frames.capital)
+    assert_same_rows_frames(kept.moic, frames.moic)
