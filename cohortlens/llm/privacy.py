@@ -96,9 +96,8 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE) -> DataFra
     one such coincidence must be expected.
     """
     entities = F.array_distinct(F.transform(_all(), lambda e: F.xxhash64(e["value"])))
-    terms = F.regexp_extract_all(F.lower(F.regexp_replace("text", PATTERNS["email"], " ")), F.lit(TERM), F.lit(0))
-    terms = F.array_distinct(terms)
-    words = F.array_distinct(F.split(F.translate(F.lower("text"), ",;:.!?()[]<>\"", " " * 13), r"\s+"))
+    plain = F.when(F.size("_found.email") > 0, F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(TERM), F.lit(0)))
     some = found.where(F.size(_all()) > 0)
 
     def counted(keys: list[str], rows: DataFrame, name: str) -> DataFrame:
@@ -108,13 +107,13 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE) -> DataFra
     held = materialise(counted(["entity"], holding, "n_entity"), "held")
     pairs = holding.join(held, "entity").select("entity", "text", F.explode("terms").alias("term"))
     pairs = materialise(counted(["entity", "term"], pairs, "both"), "pairs")
-    spread = found.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    spread = found.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(float(found.count()))
     own = F.log2(total / F.col("n_entity"))
-    mutual = F.log2(total * F.col("both") / (F.col("n_entity") * F.greatest(F.coalesce("n_term", F.lit(0)), "both")))
-    telling = pairs.join(spread, "term", "left").join(held, "entity").where(
+    mutual = F.log2(total * F.col("both") / (F.col("n_entity") * F.col("n_term")))
+    telling = pairs.join(spread, "term").join(held, "entity").where(
         (own > 0) & (mutual >= disclosure * own) & (own * F.col("both") > F.log2(total))).select("entity", "term")
-    rows = some.select("_row", F.explode(entities).alias("entity"), F.array_union(words, terms).alias("words"))
+    rows = some.select("_row", F.explode(entities).alias("entity"), terms.alias("words"))
     rows = rows.join(telling.select("entity").distinct(), "entity", "left_semi").select("_row", "entity", F.explode("words").alias("term"))
     return rows.join(telling, ["entity", "term"]).groupBy("_row").agg(F.sort_array(F.collect_set("term")).alias("_terms"))
 

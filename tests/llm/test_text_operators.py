@@ -96,6 +96,14 @@ def test_lower_case_words_far_from_the_entity_go(spark):
     assert got == [t.replace("glimmerquill", "").replace("q@mail.example", "<email>") for _, t in rows]
 
 
+def test_a_word_counts_wherever_it_stands_in_other_texts(spark):
+    """Made-up texts: a common word that elsewhere stands between slashes and stars doesn't reveal the address."""
+    rows = [(i, f"ask the helpdesk about number {i}: q@mail.example") for i in range(4)]
+    rows += [(i, f"ask the team/helpdesk/*office* about number {i}") for i in range(4, 90)]
+    got = [r["text"] for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == [t.replace("q@mail.example", "<email>") for _, t in rows]
+
+
 def test_names_go_wherever_they_stand(spark):
     """The same footer under many texts, with a name that also stands after the address and elsewhere."""
     rows = [(i, f"Jane Quill wrote number {i}. " + "plain words " * 9 + "Questions? Write to Quill: q@mail.example (Jane Quill)") for i in range(4)]
