@@ -3,15 +3,15 @@
 Steps: check the ledger's required columns (nothing is written if any is
 missing); parse, deduplicate and label the ledger once and store it below the
 shared work folder, so that later steps and retried tasks read the stored rows
-instead of parsing the raw ledger again; write the eight tables, counting rows
-on the way; put them in place of the earlier report as a whole.
+instead of parsing the raw ledger again; compute the curves and the cohorts'
+capital from them once; write the eight tables, counting rows on the way; put them in place of the earlier report as a whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import insights, summaries
+from cohortlens.operators import insights
 from cohortlens.plans.ledger import LedgerFrames
 from cohortlens.session import new_work_dir
 from cohortlens.sources import report_store
@@ -63,15 +63,14 @@ def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFram
     """
     check_required_columns(raw)
     store = write_cleaned_store(LedgerFrames(raw).counted, new_work_dir(spark, "report-ledger"))
-    frames = LedgerFrames.from_labelled(store.labelled)
+    frames = LedgerFrames.from_labelled(store.labelled).with_stored_curves()
 
-    moic = frames.moic.cache()
     cohort_frame = frames.insights.cache()
     tables = {
         "cleaned_installments": store.cleaned,
         "excluded_rows": store.excluded,
-        "moic_table": moic,
-        "cohort_summary": summaries.cohort_summary(moic, frames.capital),
+        "moic_table": frames.moic,
+        "cohort_summary": frames.summary,
         "executive_insights": insights.executive_insights(cohort_frame),
         "cumulative_moic_matrix": frames.matrix("cumulative_moic"),
         "payment_moic_matrix": frames.matrix("payment_moic"),
@@ -83,7 +82,6 @@ def run_report(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFram
                                             order=REPORT_ORDER.get(name)))
         for name, ledger_sized in REPORT_TABLES
     ]
-    moic.unpersist()
     cohort_frame.unpersist()
     report_store.publish_run(spark, run_dir, report_dir)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -62,3 +62,16 @@ def test_missing_required_column_writes_nothing(spark, small_dir):
         report.run_report(spark, raw, out)
     assert err.value.missing == ["total_emi"]
     assert not os.path.exists(out) and not os.listdir(os.path.dirname(out))
+
+
+def test_cohort_tables_do_not_read_the_ledger_again(spark, small_dir, monkeypatch):
+    whole, files = report_store.write_csv_table, {}
+
+    def watched(df, path, **options):
+        files[os.path.basename(path)] = df.inputFiles()
+        return whole(df, path, **options)
+
+    monkeypatch.setattr(report_store, "write_csv_table", watched)
+    report.run_report(spark, read_installments(spark, small_dir), os.path.join(tempfile.mkdtemp(prefix="report-once-"), "vintage"))
+    again = {name for name, read in files.items() if any("/report-ledger-" in f for f in read)}
+    assert again == {name for name, ledger_sized in report.REPORT_TABLES if ledger_sized}
