@@ -3,7 +3,8 @@
 Layout below the store folder:
 
 * ``batches/batch-<seq>-<id>/rows``      labelled distinct rows added by the
-  batch, partitioned by payment month (``pay_month``), written first;
+  batch, partitioned by payment month (``pay_month``, such as 202401, or 0 for
+  none), written first;
 * ``batches/batch-<seq>-<id>/applied``   delivery ids the batch applied,
   written last - its ``_SUCCESS`` marker commits the batch;
 * ``register/v-<n>-<id>``                asset register versions, each with
@@ -24,10 +25,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import cohort_label, month_label
+from cohortlens.functions.dates import cohort_label
 from cohortlens.operators import curves
 from cohortlens.operators.cleaning import label_ledger
 from cohortlens.operators.curves import null_safe_join
@@ -82,7 +83,7 @@ class LedgerStore:
     def batches(self) -> list[str]:
         return committed_folders(self.spark, f"{self.root}/batches", "batch-", "applied/_SUCCESS")
 
-    def rows(self, months: list[str] | None = None) -> DataFrame:
+    def rows(self, months: list[int] | None = None) -> DataFrame:
         """Stored labelled rows, optionally only those of some payment months."""
         paths = [f"{b}/rows" for b in self.batches()]
         if not paths:
@@ -90,7 +91,7 @@ class LedgerStore:
         parts = []
         for path in paths:
             part = self.spark.read.schema(ROW_SCHEMA).option("basePath", path).parquet(path)
-            parts.append(part.where(F.col("pay_month").isin(months)) if months is not None else part)
+            parts.append(part.where(_month_number("pay_month").isin(months)) if months is not None else part)
         df = parts[0]
         for part in parts[1:]:
             df = df.unionByName(part)
@@ -117,7 +118,7 @@ class LedgerStore:
     def _write_batch(self, labelled: DataFrame, delivery_ids: DataFrame) -> str:
         seq = len(self.batches())
         batch = f"{self.root}/batches/batch-{seq:06d}-{uuid.uuid4().hex[:8]}"
-        rows = labelled.withColumn("pay_month", F.coalesce(month_label("payment_date"), F.lit(NO_MONTH)))
+        rows = labelled.withColumn("pay_month", _pay_month())
         rows.write.mode("errorifexists").partitionBy("pay_month").parquet(f"{batch}/rows")
         delivery_ids.select("delivery_id").write.mode("errorifexists").parquet(f"{batch}/applied")
         return batch
@@ -153,11 +154,7 @@ class LedgerStore:
             if count == 0:
                 return 0
             delivered = _labelled_with_parsed_payment(pending.select(*LEDGER_COLUMNS))
-            months = [
-                r.m for r in delivered.select(
-                    F.coalesce(month_label("payment_date"), F.lit(NO_MONTH)).alias("m")
-                ).distinct().collect()
-            ]
+            months = [r.m for r in delivered.select(_pay_month().alias("m")).distinct().collect()]
             known = self.rows(months).select(*CONTENT_COLUMNS)
             fresh = null_safe_join(delivered, known, CONTENT_COLUMNS, "left_anti")
             self._write_batch(fresh, pending)
@@ -171,6 +168,16 @@ class LedgerStore:
         return self.spark.read.schema(ROW_SCHEMA).option("basePath", path).parquet(path).select(*LABELLED_COLUMNS)
 
 
+def _pay_month() -> Column:
+    """The payment month as a number, by which Spark sorts rows into folders faster than by text."""
+    return F.coalesce(F.year("payment_date") * 100 + F.month("payment_date"), F.lit(0))
+
+
+def _month_number(pay_month: str) -> Column:
+    """The number of a stored month; older batches name their folders ``2024-01`` and ``none``."""
+    return F.coalesce(F.translate(pay_month, "-", "").try_cast("int"), F.lit(0))
+
+
 def _labelled_with_parsed_payment(raw: DataFrame) -> DataFrame:
     """Labelled distinct rows that also keep the payment as parsed, before a null became 0."""
     counted = LedgerFrames(raw).counted.withColumn("parsed_payment", F.col("payment_amount"))

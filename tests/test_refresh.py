@@ -90,3 +90,14 @@ def test_register_catches_up_after_a_stop(spark, monkeypatch):
             store.apply(_feed(spark, 1, ("2", "5")))
     assert store.apply(_feed(spark, 1, ("2", "5"))) == 0
     assert sources() == {"1": "ledger", "2": "feed"}
+
+
+def test_months_are_numbers_and_older_month_folders_still_count(spark):
+    root = tempfile.mkdtemp(prefix="store-months-")
+    store = LedgerStore(spark, root)
+    store.initialise(_ledger(spark, ("1", "5")))
+    rows = f"{store.batches()[0].removeprefix('file:')}/rows"
+    assert [d for d in os.listdir(rows) if d.startswith("pay_month")] == ["pay_month=202402"]
+    os.rename(f"{rows}/pay_month=202402", f"{rows}/pay_month=2024-02")
+    assert store.apply(_feed(spark, 1, ("1", "5"), ("2", "5"))) == 2
+    assert sorted(r["asset_id"] for r in store.labelled().collect()) == ["1", "2"]
