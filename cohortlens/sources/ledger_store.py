@@ -149,11 +149,11 @@ class LedgerStore:
         """Apply the deliveries not yet recorded; returns the number applied."""
         self._update_register()
         pending = feed.join(self.applied_ids(), "delivery_id", "left_anti").cache()
+        delivered = _labelled_with_parsed_payment(pending.select(*LEDGER_COLUMNS)).cache()
         try:
             count = pending.count()
             if count == 0:
                 return 0
-            delivered = _labelled_with_parsed_payment(pending.select(*LEDGER_COLUMNS))
             months = [r.m for r in delivered.select(_pay_month().alias("m")).distinct().collect()]
             known = self.rows(months).select(*CONTENT_COLUMNS)
             fresh = null_safe_join(delivered, known, CONTENT_COLUMNS, "left_anti")
@@ -161,6 +161,7 @@ class LedgerStore:
             self._update_register()
             return count
         finally:
+            delivered.unpersist()
             pending.unpersist()
 
     def _batch_rows(self, batch: str) -> DataFrame:

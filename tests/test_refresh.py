@@ -101,3 +101,18 @@ def test_months_are_numbers_and_older_month_folders_still_count(spark):
     os.rename(f"{rows}/pay_month=202402", f"{rows}/pay_month=2024-02")
     assert store.apply(_feed(spark, 1, ("1", "5"), ("2", "5"))) == 2
     assert sorted(r["asset_id"] for r in store.labelled().collect()) == ["1", "2"]
+
+
+def test_deliveries_are_cleaned_once_a_refresh(spark, monkeypatch):
+    """Both the search for their months and the merge read the same cleaned deliveries."""
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-once-"))
+    store.initialise(_ledger(spark, ("1", "5")))
+    levels, write = [], LedgerStore._write_batch
+
+    def watched(self, labelled, ids):
+        levels.append(labelled._jdf.queryExecution().withCachedData().toString())
+        return write(self, labelled, ids)
+
+    monkeypatch.setattr(LedgerStore, "_write_batch", watched)
+    store.apply(_feed(spark, 1, ("2", "5")))
+    assert "InMemoryRelation" in levels[0] and "exclusion_reason" in levels[0].split("InMemoryRelation")[1].split("]")[0]
