@@ -8,17 +8,21 @@ labelled texts of the language show.
 
 Training reads a bounded sample of labelled texts.  Null texts and texts
 without letters get ``und`` and are rejected.
+
+Workers take texts from Arrow batches one at a time: a batch as Python strings
+would hold all its texts twice, and workers keep that memory.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,14 +158,17 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     sample = labelled.where(draw < shares[F.col("lang")]).withColumn("calibrate", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                for at in range(0, len(texts), 200):
-                    keys, n = np.unique(np.concatenate([trigrams(x) if len(x := letters(t)) else x for t in texts.iloc[at:at + 200]]), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": keys.astype("int64"), "n": n.astype("int64")})
-
-    grams = sample.where(~F.col("calibrate")).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                found = defaultdict(list)
+                for lang, text in zip(*whole.slice(at, 500).columns):
+                    found[lang.as_py()].append(trigrams(x) if len(x := letters(text.as_py())) else x)
+                for lang, grams in found.items():
+                    keys, n = np.unique(np.concatenate(grams), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(keys)), pa.array(keys.astype("int64")), pa.array(n.astype("int64"))], ["lang", "gram", "n"])
+
+    grams = sample.where(~F.col("calibrate")).select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if grams.empty:
         return LanguageModel([], [])
@@ -178,22 +185,22 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of every text of (doc_id, text)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()}
         for batch in batches:
-            out = pd.DataFrame([shared.value.predict(t) for t in batch["text"]], columns=["lang_pred", "score", "cross_entropy", "rejected"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
-            yield out
+            found = [shared.value.predict(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds.values()))], ["doc_id", *kinds])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PREDICTION_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PREDICTION_SCHEMA)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language is recognised, with their own columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def accepted(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: not shared.value.predict(t)[3]).astype(bool)
+    @F.arrow_udf("boolean")
+    def accepted(text: pa.Array) -> pa.Array:
+        return pa.array([not shared.value.predict(t.as_py())[3] for t in text], pa.bool_())
 
     return docs.where(accepted("text"))
 

@@ -20,7 +20,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,23 +37,23 @@ RANK_GROUPS = 1024
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenise every text and cut those over ``capacity`` tokens; the first piece is the short one."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closing = end_id.to_bytes(4, "little")
+        kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
         for batch in batches:
             rows = []
-            texts = (t if isinstance(t, str) else "" for t in batch["text"])
-            for doc_id, encoded in zip(batch["doc_id"], encode_texts(texts, tokenizer_file)):
+            # One text at a time: a batch as Python strings would hold all its texts twice, and workers keep that memory.
+            texts = (t.as_py() for t in batch.column(1))
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), encode_texts(texts, tokenizer_file)):
                 ids = encoded + closing
                 n = len(ids) // 4
                 start, end, piece = 0, (n - 1) % capacity + 1, 0
                 while start < n:
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
                     start, end, piece = end, end + capacity, piece + 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds.values())], [*kinds])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def _fix_dominating_sets(left: Counter, capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 import corpus_pipeline
 from cohortlens.llm import bpe, chat, language_id, near_duplicates, packing, privacy, quality, top_k, warc
@@ -241,6 +242,16 @@ def test_language_held_out_accuracy(spark, written, texts, docs):
     assert all((r["lang_pred"] == "und") == (not any(c.isalpha() for c in texts[r["doc_id"]])) and 0 <= r["score"] <= 1 for r in rows)
 
 
+def test_workers_hold_no_second_copy_of_a_batch_of_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "en") for i in range(9)], "doc_id long, text string, lang string")
+    model = language_id.LanguageModel([], [])
+    tokenised = packing.token_pieces(docs, packing.tokenizer_path("byte_bpe_50k.json"))
+    for df in (tokenised, language_id.predict(docs, model), language_id.keep_known_languages(docs, model)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # Pandas turns a whole batch into Python strings beside the batch itself.
+        assert "MapInPandas" not in plan and f", {PythonEvalType.SQL_SCALAR_PANDAS_UDF}" not in plan
+
+
 def test_packing_places_every_token_once(spark, written, texts):
     from tokenizers import Tokenizer
 
